@@ -178,4 +178,4 @@ def fisher_udf(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.Dat
 
 def neg_log10(col: Column) -> Column:
     """-log10(x), null for x <= 0."""
-    return F.when(col > 0, -F.log10(col))
+    return F.when(col > 0, F.lit(0.0) - F.log10(col))

@@ -30,5 +30,16 @@ def write_bed(df: DataFrame, path: str, sort_cols) -> None:
      .option("header", False).option("sep", "\t").csv(path))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several branches of a plan, so it is
+    computed once and survives lost executors.
+    """
+    from seqlake.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seqlake.functions.joins import maybe_broadcast
+from seqlake.session import ship_package
 
 BASELINES = ("Untreated", "M1")
 
@@ -68,6 +69,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        ship_package(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
