@@ -1,4 +1,14 @@
-"""Join helpers: broadcast only behind a checked size bound."""
+"""Join helpers: broadcast only behind a checked size bound.
+
+Two kinds of check are used.  Tables read straight from input files (sample
+sheets, annotation, site sets) are counted with a bounded ``limit().count()``
+before a broadcast hint, which costs one small scan.  Tables derived inside a
+plan (per-sample factors, per-set totals) are left to adaptive execution,
+which measures each finished shuffle stage and turns the join into a
+broadcast only when the measured size is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``; counting them up front
+would run their whole upstream plan twice.
+"""
 
 from __future__ import annotations
 

@@ -40,12 +40,13 @@ def size_factors(counts: DataFrame) -> DataFrame:
     for each gene is its mean log count, and each factor is the exponential of
     the sample's median log ratio (exact median).
     """
-    n_samples = counts.select("sample_id").distinct().count()
-    logs = counts.filter(F.col("count") > 0).withColumn("lc", F.log(F.col("count").cast("double")))
+    n_samples = counts.agg(F.count_distinct("sample_id").alias("n_samples"))
+    logs = (counts.filter(F.col("count") > 0).withColumn("lc", F.log(F.col("count").cast("double")))
+            .crossJoin(F.broadcast(n_samples)))
     per_gene = Window.partitionBy("gene")
     ratios = (logs
               .withColumn("n", F.count("*").over(per_gene))
-              .filter(F.col("n") == n_samples)
+              .filter(F.col("n") == F.col("n_samples"))
               .withColumn("ratio", F.col("lc") - F.avg("lc").over(per_gene)))
     return (ratios.groupBy("sample_id")
             .agg(F.exp(F.median("ratio")).alias("size_factor")))
@@ -53,7 +54,7 @@ def size_factors(counts: DataFrame) -> DataFrame:
 
 def normalize(counts: DataFrame, factors: DataFrame) -> DataFrame:
     """count / size_factor for every (sample_id, gene)."""
-    return (counts.join(maybe_broadcast(factors), "sample_id")
+    return (counts.join(factors, "sample_id")
             .select("sample_id", "gene", (F.col("count") / F.col("size_factor")).alias("normalized")))
 
 
@@ -67,7 +68,7 @@ def log_cpm(normalized: DataFrame, prior_count: float = 2.0) -> DataFrame:
     libs = normalized.groupBy("sample_id").agg(F.sum("normalized").alias("lib"))
     libs = (libs.crossJoin(F.broadcast(libs.agg(F.avg("lib").alias("mean_lib"))))
             .withColumn("prior", F.lit(prior_count) * F.col("lib") / F.col("mean_lib")))
-    return (normalized.join(maybe_broadcast(libs), "sample_id")
+    return (normalized.join(libs, "sample_id")
             .select("sample_id", "gene",
                     F.log2((F.col("normalized") + F.col("prior"))
                            / (F.col("lib") + 2 * F.col("prior")) * 1e6).alias("log_cpm")))

@@ -43,7 +43,7 @@ def build_gene_sets(members: DataFrame, measured: DataFrame, source: str = "GO_B
     ``members``: (source, set_id, description, entrez); ``measured``: (entrez).
     """
     m = (members.filter(F.col("source") == source)
-         .join(maybe_broadcast(measured.select("entrez").distinct()), "entrez", "left_semi"))
+         .join(measured.select("entrez").distinct(), "entrez", "left_semi"))
     return (m.groupBy("set_id")
             .agg(F.first("description", ignorenulls=True).alias("description"),
                  F.count_distinct("entrez").cast("int").alias("size"),

@@ -18,8 +18,8 @@ from seqlake.functions.adapters import adapter_cut_udf
 
 MIN_LENGTH = 20
 QUALITY_CUTOFF = 20
-VALID_SEQ = "^[ACGTN]+$"
-VALID_QUAL = "^[!-~]+$"
+VALID_SEQ = "^[ACGTN]*$"
+VALID_QUAL = "^[!-~]*$"
 PAIR_COLS = ["sample_id", "read_id", "seq1", "qual1", "seq2", "qual2"]
 
 

@@ -26,10 +26,10 @@ def region_set_hits(background: DataFrame, sites: DataFrame, bin_size: int = 409
     regions = background.select(*REGION_KEY).distinct()
     s = sites.select("set_id", F.col("chrom").alias("s_chrom"),
                      F.col("start").alias("s_start"), F.col("end").alias("s_end"))
-    # The background is small (one row per promoter); the sites are the large
-    # side, so the regions are the broadcast side of the overlap join.
+    # The background (one row per promoter) is derived inside the plan, so its
+    # size is measured at runtime: adaptive execution broadcasts it when small.
     hits = overlap_join(s, regions, ("s_chrom", "s_start", "s_end"), ("chrom", "start", "end"),
-                        bin_size=bin_size)
+                        bin_size=bin_size, broadcast_right=False)
     return hits.select(*REGION_KEY, "set_id").distinct()
 
 
@@ -51,7 +51,7 @@ def region_enrichment(foreground: DataFrame, background: DataFrame, sites: DataF
     sets = site_sets.select("set_id", "collection", "description")
     grid = fg_size.crossJoin(F.broadcast(bg_size)).crossJoin(maybe_broadcast(sets))
     table = (grid.join(support, ["comparison", "subset", "set_id"], "left")
-             .join(maybe_broadcast(bg_hits), "set_id", "left")
+             .join(bg_hits, "set_id", "left")
              .select("comparison", "subset", "set_id", "collection", "description",
                      F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
                      (F.coalesce("bg_hits", F.lit(0)) - F.coalesce("support", F.lit(0)))

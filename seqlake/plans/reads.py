@@ -104,3 +104,71 @@ def approx_distinct_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def qc_summary(spark: SparkSession, root: str) -> DataFrame:
     return rd.qc_summary(_raw(spark, root))
+
+
+# Reference SQL (DuckDB dialect) over the raw read table.
+_MATES = """
+mates AS (
+  SELECT sample_id, 1 AS mate, seq1 AS seq, qual1 AS qual FROM read_pairs WHERE seq1 IS NOT NULL
+  UNION ALL
+  SELECT sample_id, 2 AS mate, seq2 AS seq, qual2 AS qual FROM read_pairs WHERE seq2 IS NOT NULL)
+"""
+
+VALID_PAIRS_SQL = """
+SELECT DISTINCT sample_id, read_id, seq1, qual1, seq2, qual2 FROM read_pairs
+WHERE seq1 IS NOT NULL AND qual1 IS NOT NULL AND seq2 IS NOT NULL AND qual2 IS NOT NULL
+  AND length(seq1) = length(qual1) AND length(seq2) = length(qual2)
+  AND regexp_full_match(seq1, '[ACGTN]*') AND regexp_full_match(seq2, '[ACGTN]*')
+  AND regexp_full_match(qual1, '[!-~]*') AND regexp_full_match(qual2, '[!-~]*')
+"""
+
+LONG_ENOUGH_PAIRS_SQL = "SELECT sample_id, read_id, length(seq1) AS len1, length(seq2) AS len2 FROM (" + \
+    VALID_PAIRS_SQL + ") WHERE length(seq1) >= 20 AND length(seq2) >= 20"
+
+READ_STATS_SQL = "WITH" + _MATES + """
+SELECT sample_id, mate, count(*) AS reads, sum(length(seq)) AS bases,
+       min(length(seq)) AS min_len, max(length(seq)) AS max_len,
+       sum(length(seq) - length(regexp_replace(seq, '[GC]', '', 'g')))
+         / sum(length(seq) - length(regexp_replace(seq, '[ACGT]', '', 'g'))) AS gc,
+       sum(list_sum(list_transform(string_split(qual, ''), lambda c: ascii(c) - 33))) / sum(length(qual))
+           AS mean_quality,
+       sum(length(seq) - length(replace(seq, 'N', ''))) / sum(length(seq)) AS n_fraction
+FROM mates GROUP BY 1, 2
+"""
+
+DUPLICATION_LEVELS_SQL = "WITH" + _MATES + """,
+counts AS (SELECT sample_id, mate, seq, count(*) AS n FROM mates GROUP BY 1, 2, 3)
+SELECT sample_id, mate, n AS level, count(*) AS sequences, sum(n) AS reads FROM counts GROUP BY 1, 2, 3
+"""
+
+OVERREPRESENTED_SQL = "WITH" + _MATES + """,
+counts AS (SELECT sample_id, mate, seq, count(*) AS n FROM mates GROUP BY 1, 2, 3),
+totals AS (SELECT sample_id, mate, sum(n) AS total FROM counts GROUP BY 1, 2)
+SELECT c.sample_id, c.mate, c.seq AS sequence, c.n AS count, c.n / t.total AS fraction
+FROM counts c JOIN totals t USING (sample_id, mate) WHERE c.n > 0.001 * t.total
+"""
+
+ADAPTER_SHARE_SQL = "WITH" + _MATES + """,
+p AS (SELECT sample_id, mate, length(seq) AS len, instr(seq, 'AGATCGGAAGAG') AS p FROM mates),
+tot AS (SELECT sample_id, mate, count(*) AS reads, max(len) AS max_len FROM p GROUP BY 1, 2),
+grid AS (SELECT sample_id, mate, reads, unnest(range(1, max_len + 1)) AS position FROM tot),
+hits AS (SELECT sample_id, mate, p AS position, count(*) AS h FROM p WHERE p > 0 GROUP BY 1, 2, 3)
+SELECT g.sample_id, g.mate, g.position,
+       sum(coalesce(h.h, 0)) OVER (PARTITION BY g.sample_id, g.mate ORDER BY g.position) / g.reads AS share
+FROM grid g LEFT JOIN hits h USING (sample_id, mate, position)
+"""
+
+RAW_QC_SUMMARY_SQL = """
+SELECT 'raw' AS stage, sample_id, count(*) AS pairs,
+       sum(length(seq1) - length(regexp_replace(seq1, '[GC]', '', 'g')))
+         / sum(length(seq1) - length(regexp_replace(seq1, '[ACGT]', '', 'g'))) AS gc1,
+       sum(length(seq2) - length(regexp_replace(seq2, '[GC]', '', 'g')))
+         / sum(length(seq2) - length(regexp_replace(seq2, '[ACGT]', '', 'g'))) AS gc2,
+       1 - count(DISTINCT seq1) / count(seq1) AS dup1,
+       sum(list_sum(list_transform(string_split(qual1, ''), lambda c: ascii(c) - 33))) / sum(length(qual1))
+           AS mean_q1,
+       sum(CASE WHEN seq2 IS NOT NULL THEN list_sum(list_transform(string_split(qual2, ''), lambda c: ascii(c) - 33)) END)
+         / sum(CASE WHEN seq2 IS NOT NULL THEN length(qual2) END) AS mean_q2,
+       count(*) FILTER (WHERE contains(seq1, 'AGATCGGAAGAG')) / count(seq1) AS adapter1
+FROM read_pairs GROUP BY sample_id
+"""

@@ -114,3 +114,130 @@ def de_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
     sweep = write_parquet(_sweep_full(spark, root, res), os.path.join(out_dir, "sweep"))
     write_parquet(gs.pathway_presence(sweep, res), os.path.join(out_dir, "presence"))
     return write_parquet(rs.deg_counts(res), os.path.join(out_dir, "deg_counts"))
+
+
+# Reference SQL (DuckDB dialect) over the raw input tables.
+_COMPLETE = """
+complete AS (
+  SELECT comparison, split_part(comparison, '_vs_', 1) AS condition1,
+         string_split(comparison, '_vs_')[-1] AS condition2,
+         gene, baseMean, log2FoldChange, lfcSE, pvalue, padj
+  FROM de_results WHERE pvalue IS NOT NULL AND padj IS NOT NULL)
+"""
+
+BH_ADJUSTED_SQL = """
+WITH t AS (
+  SELECT comparison, gene, pvalue, count(*) OVER (PARTITION BY comparison) AS m,
+         row_number() OVER (PARTITION BY comparison ORDER BY pvalue DESC, gene) AS rn
+  FROM de_results WHERE pvalue IS NOT NULL)
+SELECT comparison, gene, pvalue,
+       least(1.0, min(pvalue * m / (m - rn + 1)) OVER (
+           PARTITION BY comparison ORDER BY pvalue DESC, gene
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS bh
+FROM t
+"""
+
+STOREY_Q_SQL = """
+WITH t AS (
+  SELECT comparison, gene, pvalue, count(*) OVER (PARTITION BY comparison) AS m,
+         count(*) FILTER (WHERE pvalue >= 0.05) OVER (PARTITION BY comparison) AS above,
+         row_number() OVER (PARTITION BY comparison ORDER BY pvalue DESC, gene) AS rn
+  FROM de_results WHERE pvalue IS NOT NULL),
+b AS (
+  SELECT *, least(1.0, min(pvalue * m / (m - rn + 1)) OVER (
+           PARTITION BY comparison ORDER BY pvalue DESC, gene
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS bh,
+         least(1.0, above / (0.95 * m)) AS pi0
+  FROM t)
+SELECT comparison, gene, pi0, pi0 * bh AS q FROM b
+"""
+
+DEG_CALLS_SQL = "WITH" + _COMPLETE + """
+SELECT comparison, gene, t AS lfc_threshold,
+       CASE WHEN log2FoldChange >= t THEN 'up' ELSE 'down' END AS direction,
+       CASE WHEN log2FoldChange >= t THEN condition1 ELSE condition2 END AS label
+FROM complete, (VALUES (0.58), (2.0)) AS g(t)
+WHERE padj <= 0.05 AND (log2FoldChange >= t OR log2FoldChange <= -t)
+"""
+
+DEG_GRID_COUNTS_SQL = "WITH" + _COMPLETE + """,
+grid AS (
+  SELECT * FROM (VALUES (0.58), (1.5), (2.0)) AS l(lfc_threshold),
+                (VALUES ('pvalue', 0.05), ('padj', 0.05), ('padj', 0.01), ('padj', 0.001)) AS p(p_kind, p_threshold))
+SELECT c.comparison, g.lfc_threshold, g.p_kind, g.p_threshold,
+       count(*) FILTER (WHERE abs(c.log2FoldChange) >= g.lfc_threshold
+                          AND CASE WHEN g.p_kind = 'pvalue' THEN c.pvalue ELSE c.padj END <= g.p_threshold)
+           AS n_genes
+FROM complete c, grid g
+GROUP BY 1, 2, 3, 4
+"""
+
+VOLCANO_POINTS_SQL = "WITH" + _COMPLETE + """
+SELECT comparison, gene, log2FoldChange,
+       CASE WHEN pvalue > 0 THEN 0.0 - log10(pvalue) END AS neg_log10_p,
+       CASE WHEN baseMean > 0 THEN log10(baseMean) END AS log10_mean
+FROM complete
+"""
+
+SYMBOL_ENTREZ_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT m.id AS symbol, m.entrez
+  FROM id_map m
+  WHERE m.id_type = 'SYMBOL' AND m.entrez IS NOT NULL
+    AND m.id IN (SELECT gene FROM de_results))
+SELECT symbol, entrez, entrez = min(entrez) OVER (PARTITION BY symbol) AS first FROM pairs
+"""
+
+OVER_REPRESENTATION_SQL = "WITH" + _COMPLETE + """,
+mapped AS (
+  SELECT c.comparison, c.log2FoldChange, c.padj, min(m.entrez) AS entrez
+  FROM complete c JOIN id_map m ON m.id_type = 'SYMBOL' AND m.entrez IS NOT NULL AND m.id = c.gene
+  GROUP BY c.comparison, c.gene, c.log2FoldChange, c.padj),
+mem AS (
+  SELECT DISTINCT source, set_id, unnest(members) AS entrez FROM gene_sets
+  WHERE source IN ('GO_BP', 'KEGG', 'REACTOME')),
+annotated AS (SELECT DISTINCT source, entrez FROM mem WHERE entrez IS NOT NULL),
+univ AS (SELECT DISTINCT m.comparison, a.source, m.entrez FROM mapped m JOIN annotated a USING (entrez)),
+bign AS (SELECT comparison, source, count(*) AS big_n FROM univ GROUP BY 1, 2),
+bigm AS (
+  SELECT u.comparison, u.source, s.set_id, count(*) AS big_m
+  FROM univ u JOIN mem s USING (source, entrez) GROUP BY 1, 2, 3 HAVING count(*) BETWEEN 10 AND 500),
+fg AS (
+  SELECT DISTINCT m.comparison, CASE WHEN m.log2FoldChange >= 0.58 THEN 'up' ELSE 'down' END AS direction,
+         u.source, m.entrez
+  FROM mapped m JOIN univ u USING (comparison, entrez)
+  WHERE m.padj <= 0.05 AND abs(m.log2FoldChange) >= 0.58),
+smalln AS (SELECT comparison, direction, source, count(*) AS small_n FROM fg GROUP BY 1, 2, 3),
+k AS (
+  SELECT f.comparison, f.direction, f.source, s.set_id, count(*) AS k
+  FROM fg f JOIN mem s USING (source, entrez) GROUP BY 1, 2, 3, 4),
+tested AS (
+  SELECT k.*, smalln.small_n, bigm.big_m, bign.big_n
+  FROM k JOIN bigm USING (comparison, source, set_id) JOIN smalln USING (comparison, direction, source)
+  JOIN bign USING (comparison, source)),
+tail AS (
+  SELECT t.comparison, t.direction, t.source, t.set_id,
+         least(1.0, sum(exp(lgamma(t.big_m + 1) - lgamma(x + 1) - lgamma(t.big_m - x + 1)
+             + lgamma(t.big_n - t.big_m + 1) - lgamma(t.small_n - x + 1) - lgamma(t.big_n - t.big_m - t.small_n + x + 1)
+             - lgamma(t.big_n + 1) + lgamma(t.small_n + 1) + lgamma(t.big_n - t.small_n + 1)))) AS pvalue
+  FROM tested t, range(0, 100000) r(x)
+  WHERE x >= t.k AND x <= least(t.small_n, t.big_m) AND t.small_n - x <= t.big_n - t.big_m
+  GROUP BY 1, 2, 3, 4),
+p AS (
+  SELECT t.*, tail.pvalue,
+         count(*) OVER w AS m,
+         count(*) FILTER (WHERE tail.pvalue >= 0.05) OVER w AS above,
+         row_number() OVER (PARTITION BY t.comparison, t.direction, t.source ORDER BY tail.pvalue DESC, t.set_id) AS rn
+  FROM tested t JOIN tail USING (comparison, direction, source, set_id)
+  WINDOW w AS (PARTITION BY t.comparison, t.direction, t.source)),
+adj AS (
+  SELECT *, least(1.0, min(pvalue * m / (m - rn + 1)) OVER (
+             PARTITION BY comparison, direction, source ORDER BY pvalue DESC, set_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS padj,
+         least(1.0, above / (0.95 * m)) AS pi0
+  FROM p)
+SELECT comparison, direction, source, set_id, k, small_n AS n, big_m AS "M", big_n AS "N",
+       pvalue, padj, pi0 * padj AS q
+FROM adj
+WHERE pvalue <= 0.01 AND padj <= 0.05 AND pi0 * padj <= 0.05
+"""

@@ -66,7 +66,7 @@ def background_promoters(promoters: DataFrame, mapped: DataFrame,
     """Promoters of every gene tested in the background comparison."""
     genes = (mapped.filter(F.col("comparison") == comparison)
              .select(F.col("entrez").alias("name")).distinct())
-    return (promoters.join(maybe_broadcast(genes), "name", "left_semi")
+    return (promoters.join(genes, "name", "left_semi")
             .select("chrom", "start", "end", "name", "strand").distinct())
 
 
@@ -81,7 +81,7 @@ def foreground_promoters(background: DataFrame, mapped: DataFrame, lfc: float =
         F.when(lfc_col <= -lfc, F.lit("downregulated")))
     genes = (sig.select("comparison", F.col("entrez").alias("name"), F.explode(subsets).alias("subset"))
              .filter(F.col("subset").isNotNull()).distinct())
-    return (genes.join(maybe_broadcast(background), "name")
+    return (genes.join(background, "name")
             .select("comparison", "subset", "chrom", "start", "end", "name", "strand").distinct())
 
 
@@ -184,3 +184,64 @@ def write_per_contrast_tables(full: DataFrame, comparisons: DataFrame, path: str
      .sortWithinPartitions("comparison", "subset", "_part")
      .drop("_part")
      .write.mode("overwrite").partitionBy("comparison", "subset").text(path))
+
+
+# Reference SQL (DuckDB dialect) over the raw input tables.
+_PROMOTER_CTE = """
+annotated AS (
+  SELECT DISTINCT t.chrom, t.start, t."end", m.entrez, t.strand
+  FROM tss t JOIN id_map m
+    ON m.id_type = 'REFSEQ' AND m.entrez IS NOT NULL AND m.id = split_part(t.name, '.', 1)
+  WHERE contains(t.name, 'NM_')),
+kept AS (SELECT * FROM annotated WHERE chrom IN (SELECT chrom FROM chrom_sizes)),
+ordered AS (
+  SELECT *, max("end") OVER (PARTITION BY entrez, strand, chrom ORDER BY start, "end"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM kept),
+islands AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR start > prev_end THEN 1 ELSE 0 END) OVER (
+             PARTITION BY entrez, strand, chrom ORDER BY start, "end"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island
+  FROM ordered),
+merged AS (
+  SELECT chrom, min(start) AS start, max("end") AS "end", entrez, 0 AS score, strand
+  FROM islands GROUP BY chrom, entrez, strand, island),
+promoters AS (
+  SELECT m.chrom,
+         greatest(0, CASE WHEN m.strand = '-' THEN m.start - 100 ELSE m.start - 300 END) AS start,
+         least(c.size, CASE WHEN m.strand = '-' THEN m."end" + 300 ELSE m."end" + 100 END) AS "end",
+         m.entrez AS name, 0 AS score, m.strand
+  FROM merged m JOIN chrom_sizes c USING (chrom)),
+complete AS (
+  SELECT comparison, gene, log2FoldChange, padj FROM de_results
+  WHERE pvalue IS NOT NULL AND padj IS NOT NULL),
+mapped AS (
+  SELECT c.*, m.entrez FROM complete c
+  JOIN id_map m ON m.id_type = 'SYMBOL' AND m.entrez IS NOT NULL AND m.id = c.gene),
+background AS (
+  SELECT DISTINCT chrom, start, "end", name, strand FROM promoters
+  WHERE name IN (SELECT entrez FROM mapped WHERE comparison = 'FATTY_vs_M1'))
+"""
+
+CODING_TSS_SQL = "WITH" + _PROMOTER_CTE + "SELECT * FROM annotated"
+GENOME_TSS_SQL = "WITH" + _PROMOTER_CTE + "SELECT * FROM kept"
+MERGED_TSS_SQL = "WITH" + _PROMOTER_CTE + "SELECT * FROM merged"
+FLANKED_TSS_SQL = """
+SELECT t.chrom,
+       greatest(0, CASE WHEN t.strand = '-' THEN t.start - 100 ELSE t.start - 300 END) AS start,
+       least(c.size, CASE WHEN t.strand = '-' THEN t."end" + 300 ELSE t."end" + 100 END) AS "end",
+       t.name, t.strand
+FROM (SELECT DISTINCT chrom, start, "end", name, strand FROM tss) t JOIN chrom_sizes c USING (chrom)
+"""
+PROMOTERS_SQL = "WITH" + _PROMOTER_CTE + """
+SELECT *, row_number() OVER (ORDER BY chrom, start, "end", name, strand) AS ordinal FROM promoters
+"""
+BACKGROUND_PROMOTERS_SQL = "WITH" + _PROMOTER_CTE + "SELECT * FROM background"
+FOREGROUND_PROMOTERS_SQL = "WITH" + _PROMOTER_CTE + """,
+subsets AS (
+  SELECT DISTINCT comparison, 'all' AS subset, entrez FROM mapped WHERE padj <= 0.05 AND abs(log2FoldChange) >= 2
+  UNION SELECT DISTINCT comparison, 'upregulated', entrez FROM mapped WHERE padj <= 0.05 AND log2FoldChange >= 2
+  UNION SELECT DISTINCT comparison, 'downregulated', entrez FROM mapped WHERE padj <= 0.05 AND log2FoldChange <= -2)
+SELECT DISTINCT s.comparison, s.subset, b.chrom, b.start, b."end", b.name, b.strand
+FROM subsets s JOIN background b ON b.name = s.entrez
+"""
