@@ -179,3 +179,49 @@ def fisher_udf(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.Dat
 def neg_log10(col: Column) -> Column:
     """-log10(x), null for x <= 0."""
     return F.when(col > 0, F.lit(0.0) - F.log10(col))
+
+
+def betainc(a: float, b: float, x: float) -> float:
+    """Regularised incomplete beta I_x(a, b) by Lentz's continued fraction."""
+    if x <= 0.0:
+        return 0.0
+    if x >= 1.0:
+        return 1.0
+    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
+    if x > (a + 1.0) / (a + b + 2.0):
+        return 1.0 - betainc(b, a, 1.0 - x)
+    tiny = 1e-300
+    f, c, d = 1.0, 1.0, 0.0
+    for i in range(0, 400):
+        m = i // 2
+        if i == 0:
+            num = 1.0
+        elif i % 2 == 0:
+            num = m * (b - m) * x / ((a + 2.0 * m - 1.0) * (a + 2.0 * m))
+        else:
+            num = -(a + m) * (a + b + m) * x / ((a + 2.0 * m) * (a + 2.0 * m + 1.0))
+        d = 1.0 + num * d
+        d = tiny if abs(d) < tiny else d
+        d = 1.0 / d
+        c = 1.0 + num / c
+        c = tiny if abs(c) < tiny else c
+        cd = c * d
+        f *= cd
+        if abs(1.0 - cd) < 1e-15:
+            break
+    return front * (f - 1.0) / a
+
+
+def t_two_sided(t: float, df: float) -> float:
+    """Two-sided p-value of a t statistic with ``df`` degrees of freedom."""
+    if not math.isfinite(df) or df > 1e7:
+        return math.erfc(abs(t) / math.sqrt(2.0))
+    return betainc(df / 2.0, 0.5, df / (df + t * t))
+
+
+def normal_two_sided(z):
+    """Two-sided normal p-values, element-wise."""
+    z = np.abs(np.asarray(z, dtype=float))
+    return np.array([math.erfc(v / math.sqrt(2.0)) if np.isfinite(v) else np.nan for v in z.ravel()]
+                    ).reshape(z.shape)
