@@ -17,16 +17,19 @@ from seqlake.sources.sinks import materialize, write_parquet, write_tsv_per_key
 
 
 class Model:
-    """Lazily built stages of one DE run over a data folder."""
+    """Lazily built stages of one DE run over a count table."""
 
-    def __init__(self, spark: SparkSession, root: str, use_donor: bool = True, use_condition: bool = True,
-                 filter_genes: bool = True):
+    def __init__(self, spark: SparkSession, root: str | None = None, use_donor: bool = True,
+                 use_condition: bool = True, filter_genes: bool = True,
+                 samples: DataFrame | None = None, counts: DataFrame | None = None):
         self.spark = spark
-        t = tb.Tables(spark, root)
-        self.samples = tb.load_sample_sheet(t.sample_sheet)
-        counts = tb.load_gene_counts(t.gene_counts, t.sample_sheet)
-        if filter_genes:
-            counts = ex.keep_genes(counts, ex.filter_expressed(counts))
+        if counts is None:
+            t = tb.Tables(spark, root)
+            samples = tb.load_sample_sheet(t.sample_sheet)
+            counts = tb.load_gene_counts(t.gene_counts, t.sample_sheet)
+            if filter_genes:
+                counts = ex.keep_genes(counts, ex.filter_expressed(counts))
+        self.samples = samples
         self.counts = counts
         present = counts.select("sample_id").distinct()
         self.design = de.build_design(self.samples.join(present, "sample_id", "left_semi"),
@@ -140,21 +143,25 @@ def independent_filter(spark: SparkSession, root: str) -> DataFrame:
                                              "filter_cutoff", "padj")
 
 
-def vst_values(spark: SparkSession, root: str, filter_genes: bool = False) -> DataFrame:
-    """Blind variance-stabilising transform of the counts (long table, column vst).
+def vst_transform(model: Model) -> DataFrame:
+    """Blind variance-stabilising transform of a model's counts (column vst).
 
-    The dispersion trend is fitted with an intercept-only design; each
+    The dispersion trend a + e/mean is fitted under the model's design; each
     normalised count q maps to log2((1 + e + 2aq + 2 sqrt(aq(1 + e + aq))) / 4a).
     """
-    m = Model(spark, root, use_donor=False, use_condition=False, filter_genes=filter_genes)
-    a, e = m.fit_trend()
-    sf = spark.createDataFrame([(s, float(v)) for s, v in zip(m.design.samples, m.size_factors)],
-                               "sample_id string, size_factor double")
-    q = m.counts.join(F.broadcast(sf), "sample_id").withColumn("q", F.col("count") / F.col("size_factor"))
+    a, e = model.fit_trend()
+    sf = model.spark.createDataFrame([(s, float(v)) for s, v in zip(model.design.samples, model.size_factors)],
+                                     "sample_id string, size_factor double")
+    q = model.counts.join(F.broadcast(sf), "sample_id").withColumn("q", F.col("count") / F.col("size_factor"))
     aq = F.lit(a) * F.col("q")
     vst = F.log2((F.lit(1.0 + e) + 2 * aq + 2 * F.sqrt(aq * (F.lit(1.0 + e) + aq))) / F.lit(4 * a))
     return q.select("sample_id", "gene", vst.alias("vst"))
 
 
+def vst_values(spark: SparkSession, root: str, filter_genes: bool = False) -> DataFrame:
+    """Blind VST (intercept-only design) of all counts of a data folder."""
+    return vst_transform(Model(spark, root, use_donor=False, use_condition=False, filter_genes=filter_genes))
+
+
 def vst(spark: SparkSession, root: str) -> DataFrame:
     return vst_values(spark, root)
