@@ -241,3 +241,11 @@ SELECT comparison, direction, source, set_id, k, small_n AS n, big_m AS "M", big
 FROM adj
 WHERE pvalue <= 0.01 AND padj <= 0.05 AND pi0 * padj <= 0.05
 """
+
+
+def gsea(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked-list enrichment of biological-process sets for every comparison."""
+    from seqlake.operators import gsea as gsea_op
+    res, mapped, members = _mapped_and_members(spark, root)
+    ranked = mapped.select("comparison", "entrez", F.col("log2FoldChange").alias("lfc"))
+    return gsea_op.gsea(ranked, members.filter(F.col("source") == "GO_BP"))
