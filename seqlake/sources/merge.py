@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from seqlake.sources import tables as tb
 
 KEY = ["sample_id", "gene"]
+COUNT_SCHEMA = "sample_id string, gene string, count bigint"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+    return fs.exists(hpath)
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
@@ -41,7 +42,7 @@ def merge_count_batch(batch: DataFrame, sheet: DataFrame, target: str, staging_r
     clean = tb.load_gene_counts(batch, sheet)
     stage = os.path.join(staging_root, f"merge-{uuid.uuid4().hex[:12]}")
     if _exists(spark, target):
-        current = spark.read.parquet(target).select(*KEY, "count")
+        current = spark.read.schema(COUNT_SCHEMA).parquet(target).select(*KEY, "count")
         touched = clean.select("sample_id").distinct()
         kept = (current.join(touched, "sample_id", "left_semi")
                 .join(clean.select(*KEY), KEY, "left_anti"))
@@ -49,11 +50,12 @@ def merge_count_batch(batch: DataFrame, sheet: DataFrame, target: str, staging_r
     else:
         merged = clean
     merged.write.mode("overwrite").partitionBy("sample_id").parquet(stage)
-    staged = spark.read.parquet(stage).select(*KEY, "count")
+    staged = spark.read.schema(COUNT_SCHEMA).parquet(stage).select(*KEY, "count")
     (staged.repartition("sample_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("sample_id").parquet(target))
     _remove_own(spark, stage)
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("sample_id", "gene", F.col("count").cast("bigint").alias("count"))
+    return (spark.read.schema(COUNT_SCHEMA).parquet(target)
+            .select("sample_id", "gene", F.col("count").cast("bigint").alias("count")))
