@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from seqlake.functions import nbglm
 from seqlake.functions import stats
+from seqlake.functions.partitioning import spread_for_python
 
 LOG2 = math.log(2.0)
 REFERENCE_LEVEL = "Untreated"
@@ -135,7 +136,7 @@ def gene_dispersions(packed: DataFrame, design: Design, size_factors: np.ndarray
             alpha = np.where(base > 0, alpha, np.nan)
             yield pd.DataFrame({"gene": pdf["gene"], "baseMean": base, "disp_gene": alpha, "converged": conv})
 
-    return packed.mapInPandas(run, GENE_DISP_SCHEMA)
+    return spread_for_python(packed, "gene").mapInPandas(run, GENE_DISP_SCHEMA)
 
 
 def fit_dispersion_trend(disp: DataFrame, min_disp: float = nbglm.MIN_DISP, max_iter: int = 25):
@@ -240,7 +241,7 @@ def fit_genes(packed_disp: DataFrame, design: Design, size_factors: np.ndarray,
                 "beta": list(beta / LOG2), "cov": list(cov.reshape(len(pdf), -1) / (LOG2 * LOG2)),
                 "max_cooks": max_cooks})
 
-    return packed_disp.mapInPandas(run, FIT_SCHEMA)
+    return spread_for_python(packed_disp, "gene").mapInPandas(run, FIT_SCHEMA)
 
 
 WALD_SCHEMA = T.StructType([

@@ -67,7 +67,7 @@ def counts_matrix(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """Whole count-preparation job.
 
     Checks the sheet against the count files (the report is written), writes the
-    size factors and the long matrix partitioned by sample, and returns the
+    size factors and the long matrix, and returns the
     matrix: count, normalised count and log-CPM with donor and condition.
     """
     out_dir = out_dir or stage_dir(spark, "counts_matrix")
@@ -83,7 +83,7 @@ def counts_matrix(spark: SparkSession, root: str, out_dir: str | None = None) ->
     matrix = (c.join(norm, ["sample_id", "gene"]).join(lcpm, ["sample_id", "gene"])
               .join(maybe_broadcast(samples.select("sample_id", "donor", "condition")), "sample_id")
               .select("sample_id", "gene", "donor", "condition", "count", "normalized", "log_cpm"))
-    return write_parquet(matrix, os.path.join(out_dir, "matrix"), partition_by=["sample_id"]).select(
+    return write_parquet(matrix, os.path.join(out_dir, "matrix")).select(
         "sample_id", "gene", "donor", "condition", "count", "normalized", "log_cpm")
 
 

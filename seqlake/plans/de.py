@@ -115,7 +115,7 @@ def shrink_lfc(spark: SparkSession, root: str) -> DataFrame:
 
 def de_table(model: Model, alpha: float = 0.1) -> DataFrame:
     """Final per-contrast table: shrunken LFC, Wald p, filtered BH padj; incomplete rows dropped."""
-    shrunk = materialize(de.shrink_lfc(model.wald()))
+    shrunk = materialize(de.shrink_lfc(materialize(model.wald())))
     filtered = de.independent_filter(shrunk, alpha)
     return (filtered.filter(F.col("padj").isNotNull())
             .select("comparison", "gene", "baseMean", "log2FoldChange", "lfcSE", "pvalue", "padj"))

@@ -30,9 +30,9 @@ def land_pairs(raw: DataFrame, out_dir: str) -> DataFrame:
     spark = raw.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     valid_path = os.path.join(out_dir, "pairs")
-    (valid.repartition("sample_id").write.mode("overwrite").partitionBy("sample_id")
+    (valid.hint("rebalance", "sample_id").write.mode("overwrite").partitionBy("sample_id")
      .parquet(valid_path))
-    (quarantined.write.mode("overwrite").partitionBy("sample_id")
+    (quarantined.hint("rebalance", "sample_id").write.mode("overwrite").partitionBy("sample_id")
      .parquet(os.path.join(out_dir, "quarantine")))
     return spark.read.parquet(valid_path).select(*rd.PAIR_COLS)
 

@@ -49,9 +49,9 @@ def merge_count_batch(batch: DataFrame, sheet: DataFrame, target: str, staging_r
         merged = clean.unionByName(kept)
     else:
         merged = clean
-    merged.write.mode("overwrite").partitionBy("sample_id").parquet(stage)
+    merged.hint("rebalance", "sample_id").write.mode("overwrite").partitionBy("sample_id").parquet(stage)
     staged = spark.read.schema(COUNT_SCHEMA).parquet(stage).select(*KEY, "count")
-    (staged.repartition("sample_id").write.mode("overwrite")
+    (staged.hint("rebalance", "sample_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("sample_id").parquet(target))
     _remove_own(spark, stage)
 

@@ -9,8 +9,13 @@ def write_parquet(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write ``df`` as Parquet (overwriting) and return the written table.
 
     Reading the written files back cuts the lineage, so later stages restart
-    from the shared folder instead of recomputing after a lost executor.
+    from the shared folder instead of recomputing after a lost executor.  A
+    partitioned write is first rebalanced on its keys: each key's rows meet in
+    few tasks (few files per folder), while adaptive execution still splits a
+    key that holds an outsized share of the rows.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -20,7 +25,7 @@ def write_parquet(df: DataFrame, path: str, partition_by=None) -> DataFrame:
 
 def write_tsv_per_key(df: DataFrame, path: str, keys) -> None:
     """Tab-separated result files, one folder per key combination, with header."""
-    (df.write.mode("overwrite").partitionBy(*keys)
+    (df.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys)
      .option("header", True).option("sep", "\t").csv(path))
 
 
