@@ -166,14 +166,53 @@ def _odds_ratio_one(a: float, b: float, c: float, d: float) -> float:
     return math.exp(0.5 * (left + right))
 
 
+def odds_ratio_mle(a, b, c, d, chunk: int = 256) -> np.ndarray:
+    """:func:`_odds_ratio_one` for many tables at once.
+
+    Rows are bisected together in chunks of similar support width, so each
+    step is one array operation over the chunk instead of a Python loop per
+    table.  Every row starts from the same bracket and takes the same number
+    of halvings, so the results equal the one-table version.
+    """
+    a, b, c, d = (np.asarray(v, dtype=float) for v in (a, b, c, d))
+    N, M, n = a + b + c + d, a + b, a + c
+    lo, hi = np.maximum(0.0, n - (N - M)), np.minimum(n, M)
+    out = np.full(a.shape, np.nan)
+    out[(a <= lo) & ~(a >= hi)] = 0.0
+    out[(a >= hi) & ~(a <= lo)] = np.inf
+    inner = np.nonzero((a > lo) & (a < hi))[0]
+    inner = inner[np.argsort(hi[inner] - lo[inner], kind="stable")]
+    for begin in range(0, len(inner), chunk):
+        rows = inner[begin:begin + chunk]
+        width = int(np.max(hi[rows] - lo[rows])) + 1
+        xs = lo[rows, None] + np.arange(width)[None, :]
+        valid = xs <= hi[rows, None]
+        xs = np.where(valid, xs, lo[rows, None])
+        with np.errstate(invalid="ignore"):
+            logd = log_choose(M[rows, None], xs) + log_choose(N[rows, None] - M[rows, None], n[rows, None] - xs)
+        logd = np.where(valid, logd, -np.inf)
+        left = np.full(len(rows), -60.0)
+        right = np.full(len(rows), 60.0)
+        for _ in range(100):
+            mid = 0.5 * (left + right)
+            w = logd + xs * mid[:, None]
+            w = np.exp(w - w.max(axis=1, keepdims=True))
+            mean = (xs * w).sum(axis=1) / w.sum(axis=1)
+            below = mean < a[rows]
+            left = np.where(below, mid, left)
+            right = np.where(below, right, mid)
+            if right[0] - left[0] < 1e-10:
+                break
+        out[rows] = np.exp(0.5 * (left + right))
+    return out
+
+
 @pandas_udf(T.StructType([T.StructField("p", T.DoubleType()),
                            T.StructField("odds", T.DoubleType())]))
 def fisher_udf(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.DataFrame:
     """One-sided Fisher p and conditional-MLE odds ratio per row."""
     av, bv, cv, dv = (s.to_numpy(float) for s in (a, b, c, d))
-    p = fisher_greater(av, bv, cv, dv)
-    odds = [_odds_ratio_one(*row) for row in zip(av, bv, cv, dv)]
-    return pd.DataFrame({"p": p, "odds": odds})
+    return pd.DataFrame({"p": fisher_greater(av, bv, cv, dv), "odds": odds_ratio_mle(av, bv, cv, dv)})
 
 
 def neg_log10(col: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from seqlake.functions import stats
 from seqlake.functions.joins import maybe_broadcast
+from seqlake.functions.partitioning import spread_for_python
 from seqlake.operators.intervals import overlap_join
 
 SIGNIFICANT_LOG_P = 1.33
@@ -60,7 +61,7 @@ def region_enrichment(foreground: DataFrame, background: DataFrame, sites: DataF
                      "bg_size", "bg_hits"))
     table = table.withColumn(
         "d", (F.col("bg_size") - F.col("support") - F.col("b") - F.col("c")).cast("bigint"))
-    tested = table.withColumn("fisher", stats.fisher_udf("support", "b", "c", "d"))
+    tested = spread_for_python(table, "set_id").withColumn("fisher", stats.fisher_udf("support", "b", "c", "d"))
     return tested.select("comparison", "subset", "set_id", "collection", "description",
                          "support", "b", "c", "d",
                          stats.neg_log10(F.col("fisher.p")).alias("pValueLog"),

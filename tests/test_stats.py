@@ -60,6 +60,25 @@ def test_fisher_odds_ratio_conditional_mle():
     assert stats._odds_ratio_one(0, 5, 5, 5) == 0.0
 
 
+def test_batched_odds_ratio_matches_one_table_solver():
+    rng = np.random.default_rng(7)
+    tables = [(0, 0, 0, 0), (1, 0, 0, 0), (0, 5, 3, 0), (3, 0, 0, 7), (2, 2, 2, 2), (0, 5, 5, 5)]
+    for _ in range(300):
+        total = int(rng.integers(1, 400))
+        m = int(rng.integers(0, total + 1))
+        n = int(rng.integers(0, total + 1))
+        lo, hi = max(0, n - (total - m)), min(n, m)
+        a = int(rng.integers(lo, hi + 1))
+        tables.append((a, m - a, n - a, total - m - n + a))
+    arr = np.array(tables, dtype=float)
+    batched = stats.odds_ratio_mle(*arr.T, chunk=17)
+    single = np.array([stats._odds_ratio_one(*row) for row in arr])
+    assert np.array_equal(np.isnan(batched), np.isnan(single))
+    assert np.array_equal(np.isinf(batched), np.isinf(single))
+    finite = np.isfinite(single)
+    assert np.allclose(batched[finite], single[finite], rtol=1e-8, atol=0)
+
+
 def test_special_functions():
     for x in (0.1, 0.5, 1.0, 3.3, 50.0, 1e4):
         assert math.isclose(float(stats.lgamma(np.array([x]))[0]), math.lgamma(x), rel_tol=1e-10, abs_tol=1e-10)
