@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from seqlake.operators import expression as ex
 
 
@@ -37,3 +39,42 @@ def test_donor_removal_equalises_donor_means(spark):
     grand = (2.0 + 12.0) / 2
     assert math.isclose((out["a1"] + out["a2"]) / 2, grand)
     assert math.isclose((out["b1"] + out["b2"] + out["b3"]) / 3, grand)
+
+
+def test_pca_matches_numpy_svd(spark):
+    from seqlake.operators import matrix
+    rng = np.random.default_rng(3)
+    samples = [f"s{i}" for i in range(7)]
+    genes = [f"g{j}" for j in range(40)]
+    x = rng.normal(size=(len(genes), len(samples))) + np.linspace(0, 3, len(samples))[None, :] * rng.normal(size=(len(genes), 1))
+    rows = [(s, g, float(x[j, i])) for j, g in enumerate(genes) for i, s in enumerate(samples)]
+    df = spark.createDataFrame(rows, "sample_id string, gene string, value double")
+    got = {r["sample_id"]: r for r in matrix.pca_samples(df).collect()}
+    centred = x - x.mean(axis=1, keepdims=True)
+    u, sv, vt = np.linalg.svd(centred, full_matrices=False)
+    for k in range(2):
+        want = vt[k] * sv[k]
+        if want[0] < 0:
+            want = -want
+        assert np.allclose([got[s][f"pc{k + 1}"] for s in samples], want, atol=1e-8)
+        assert math.isclose(got["s0"][f"var{k + 1}"], sv[k] ** 2 / (sv ** 2).sum(), rel_tol=1e-9)
+
+
+def test_kmeans_recovers_separated_groups(spark):
+    from seqlake.operators import clustering
+    rng = np.random.default_rng(9)
+    samples = [f"s{i}" for i in range(5)]
+    centres = {1: 0.0, 2: 10.0, 3: -10.0}
+    truth = {}
+    rows = []
+    for j in range(30):
+        gene = f"g{j:02d}"
+        group = 1 + j % 3
+        truth[gene] = group
+        for s in samples:
+            rows.append((s, gene, float(centres[group] + rng.normal(scale=0.5))))
+    df = spark.createDataFrame(rows, "sample_id string, gene string, scaled double")
+    got = {r["member"]: r["cluster"] for r in clustering.kmeans_groups(df, "gene", 3).collect()}
+    assert got.keys() == truth.keys()
+    # Labels are numbered by each cluster's first member, so they equal the planted ones here.
+    assert got == truth
