@@ -271,7 +271,7 @@ def wald_tests(fits: DataFrame, design: Design, contrasts, cooks_cutoff: float |
             beta = np.vstack(pdf["beta"].to_numpy())
             cov = np.vstack(pdf["cov"].to_numpy()).reshape(len(pdf), p, p)
             lfc = beta @ weights.T
-            var = np.einsum("cp,gpq,cq->gc", weights, cov, weights)
+            var = np.sum((cov @ weights.T) * weights.T[None, :, :], axis=1)
             se = np.sqrt(np.maximum(var, 0.0))
             with np.errstate(divide="ignore", invalid="ignore"):
                 stat = lfc / se
