@@ -295,17 +295,19 @@ def prior_scales(wald: DataFrame, grid: int = 120) -> DataFrame:
     One aggregate over a log-spaced grid of A values; the Cauchy prior scale
     used for shrinkage is sqrt(A).
     """
-    spark = wald.sparkSession
-    values = np.exp(np.linspace(math.log(1e-4), math.log(100.0), grid))
-    g = F.broadcast(spark.createDataFrame([(float(v),) for v in values], "A double"))
+    values = [float(v) for v in np.exp(np.linspace(math.log(1e-4), math.log(100.0), grid))]
     ok = wald.filter(F.col("lfcSE").isNotNull() & ~F.isnan("lfcSE") & (F.col("lfcSE") > 0)
                      & F.col("log2FoldChange").isNotNull() & ~F.isnan("log2FoldChange"))
-    tot = F.col("A") + F.col("lfcSE") * F.col("lfcSE")
-    ll = (ok.crossJoin(g).groupBy("comparison", "A")
-          .agg(F.sum(-0.5 * F.log(tot) - F.col("log2FoldChange") ** 2 / (2 * tot)).alias("ll")))
-    best = Window.partitionBy("comparison").orderBy(F.desc("ll"), "A")
-    return (ll.withColumn("r", F.row_number().over(best)).filter(F.col("r") == 1)
-            .select("comparison", F.sqrt("A").alias("prior_scale")))
+
+    def ll(a: float):
+        tot = F.lit(a) + F.col("lfcSE") * F.col("lfcSE")
+        return F.sum(-0.5 * F.log(tot) - F.col("log2FoldChange") ** 2 / (2 * tot))
+
+    # One pass: every grid value is its own sum in the same aggregate.
+    sums = ok.groupBy("comparison").agg(F.array(*[ll(a) for a in values]).alias("ll"))
+    grid_a = F.array(*[F.lit(a) for a in values])
+    best = F.expr("array_max(transform(ll, (v, i) -> named_struct('v', v, 'neg_i', -i)))")
+    return sums.select("comparison", F.sqrt(F.element_at(grid_a, 1 - best["neg_i"])).alias("prior_scale"))
 
 
 @F.pandas_udf(T.StructType([T.StructField("lfc", T.DoubleType()), T.StructField("se", T.DoubleType())]))

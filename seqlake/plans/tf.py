@@ -170,10 +170,8 @@ def write_per_contrast_tables(full: DataFrame, comparisons: DataFrame, path: str
     foreground was empty still yields a header-only file.  Rows of one cell are
     hash-partitioned into one task and written after its header.
     """
-    spark = full.sparkSession
     cols = [c for c in full.columns if c not in ("comparison", "subset")]
-    subsets = spark.createDataFrame([(s,) for s in SUBSETS], "subset string")
-    cells = comparisons.crossJoin(F.broadcast(subsets))
+    cells = comparisons.withColumn("subset", F.explode(F.array(*[F.lit(s) for s in SUBSETS])))
     headers = cells.select("comparison", "subset", F.lit(0).alias("_part"),
                            F.lit("\t".join(cols)).alias("value"))
     body = full.select("comparison", "subset", F.lit(1).alias("_part"),
