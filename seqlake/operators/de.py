@@ -350,15 +350,15 @@ def independent_filter(results: DataFrame, alpha: float = 0.1, n_theta: int = 50
     padj, the rest are BH-adjusted among themselves.  Returns the input rows
     (non-null pvalue) with filter_cutoff and padj added.
     """
-    spark = results.sparkSession
     tested = results.filter(F.col("pvalue").isNotNull() & ~F.isnan("pvalue"))
     lower = tested.agg(F.avg((F.col("baseMean") == 0).cast("double"))).first()[0] or 0.0
     thetas = np.linspace(lower, upper_quantile, n_theta)
     qs = tested.select("gene", "baseMean").distinct().agg(
         F.percentile("baseMean", F.array(*[F.lit(float(t)) for t in thetas]))).first()[0]
-    cut = F.broadcast(spark.createDataFrame([(i, float(q)) for i, q in enumerate(qs)], "theta_i int, cutoff double"))
+    cuts = F.array(*[F.struct(F.lit(i).alias("theta_i"), F.lit(float(q)).alias("cutoff"))
+                     for i, q in enumerate(qs)])
     # Rejections per (comparison, cutoff): largest rank i with p_(i) <= alpha i / m.
-    cand = tested.crossJoin(cut).filter(
+    cand = tested.select("*", F.explode(cuts).alias("_cut")).select("*", "_cut.*").drop("_cut").filter(
         (F.col("baseMean") > F.col("cutoff")) | ((F.col("theta_i") == 0) & (F.col("cutoff") <= 0)))
     fam = Window.partitionBy("comparison", "theta_i")
     ranked = (cand.withColumn("m", F.count("*").over(fam))

@@ -40,9 +40,10 @@ def size_factors(counts: DataFrame) -> DataFrame:
     for each gene is its mean log count, and each factor is the exponential of
     the sample's median log ratio (exact median).
     """
-    n_samples = counts.agg(F.count_distinct("sample_id").alias("n_samples"))
-    logs = (counts.filter(F.col("count") > 0).withColumn("lc", F.log(F.col("count").cast("double")))
-            .crossJoin(F.broadcast(n_samples)))
+    n_samples = counts.agg(F.count_distinct("sample_id")).scalar()
+    logs = (counts.filter(F.col("count") > 0)
+            .withColumn("lc", F.log(F.col("count").cast("double")))
+            .withColumn("n_samples", n_samples))
     per_gene = Window.partitionBy("gene")
     ratios = (logs
               .withColumn("n", F.count("*").over(per_gene))
@@ -66,8 +67,7 @@ def log_cpm(normalized: DataFrame, prior_count: float = 2.0) -> DataFrame:
     log2((y + p_s) / (L_s + 2 p_s) * 1e6).
     """
     libs = normalized.groupBy("sample_id").agg(F.sum("normalized").alias("lib"))
-    libs = (libs.crossJoin(F.broadcast(libs.agg(F.avg("lib").alias("mean_lib"))))
-            .withColumn("prior", F.lit(prior_count) * F.col("lib") / F.col("mean_lib")))
+    libs = libs.withColumn("prior", F.lit(prior_count) * F.col("lib") / libs.agg(F.avg("lib")).scalar())
     return (normalized.join(libs, "sample_id")
             .select("sample_id", "gene",
                     F.log2((F.col("normalized") + F.col("prior"))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqlake.functions import stats
-from seqlake.functions.joins import maybe_broadcast
 from seqlake.functions.partitioning import spread_for_python
 from seqlake.operators.intervals import overlap_join
 
@@ -44,13 +43,18 @@ def region_enrichment(foreground: DataFrame, background: DataFrame, sites: DataF
     bg = background.select(*REGION_KEY).distinct()
     fg = foreground.select("comparison", "subset", *REGION_KEY).distinct()
     hits = region_set_hits(bg, sites)
-    bg_size = bg.agg(F.count("*").alias("bg_size"))
+    bg_size = bg.agg(F.count("*")).scalar()
     bg_hits = hits.groupBy("set_id").agg(F.count("*").alias("bg_hits"))
     fg_size = fg.groupBy("comparison", "subset").agg(F.count("*").alias("fg_size"))
     support = (fg.join(hits, REGION_KEY)
                .groupBy("comparison", "subset", "set_id").agg(F.count("*").alias("support")))
     sets = site_sets.select("set_id", "collection", "description")
-    grid = fg_size.crossJoin(F.broadcast(bg_size)).crossJoin(maybe_broadcast(sets))
+    # Each site set expands over the foregrounds: one entry per
+    # (comparison, subset), a handful per study, not per region.
+    foregrounds = fg_size.agg(F.collect_list(F.struct("comparison", "subset", "fg_size"))).scalar()
+    grid = (sets.select("*", F.explode(foregrounds).alias("_fg"))
+            .select("_fg.*", "set_id", "collection", "description")
+            .withColumn("bg_size", bg_size))
     table = (grid.join(support, ["comparison", "subset", "set_id"], "left")
              .join(bg_hits, "set_id", "left")
              .select("comparison", "subset", "set_id", "collection", "description",
@@ -109,9 +113,8 @@ def tf_grid(results: DataFrame, significant: DataFrame) -> DataFrame:
 
 def baseline_slice(grid: DataFrame, baselines=BASELINES) -> DataFrame:
     """Each baseline's comparisons, minus TFs never significant there (not rescaled)."""
-    spark = grid.sparkSession
-    base = F.broadcast(spark.createDataFrame([(b,) for b in baselines], "baseline string"))
-    rows = grid.join(base, F.col("comparison").endswith(F.concat(F.lit("_vs_"), F.col("baseline"))))
+    rows = (grid.withColumn("baseline", F.substring_index("comparison", "_vs_", -1))
+            .filter(F.col("comparison").contains("_vs_") & F.col("baseline").isin(*baselines)))
     keep = F.max(F.col("significant").cast("int")).over(
         Window.partitionBy("baseline", "subset", "collection")) == 1
     return (rows.withColumn("_keep", keep).filter(F.col("_keep"))
