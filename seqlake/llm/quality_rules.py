@@ -26,7 +26,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 KEEP_ABOVE = 0.5
 EM_ROUNDS = 30
-EM_TOLERANCE = 1e-4
+EM_TOLERANCE = 1e-3
 # Share of good documents and accuracy of the rules that the estimation starts from.
 START_GOOD, START_RIGHT = 0.8, 0.8
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from seqlake.llm.common import filter_rows, map_batches, read_table
 from seqlake.llm.wordhash import ASCII_PUNCTUATION, hash_words, shingle_hashes, spaced_words, word_spans
 
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 3000
 TOXIC_SCORE = 0.7
 SPAN_PROBABILITY = 0.5
 # Words less likely than this count as clean in a document's score.
@@ -131,11 +131,15 @@ def document_features(p: np.ndarray) -> np.ndarray:
     return np.array([1.0, likely.max(initial=0.0), math.log1p(likely.sum())])
 
 
-def toxic_features(texts: list[set[str]], labels: np.ndarray) -> set[str]:
+def toxic_features(texts: list[list[str]], labels: np.ndarray) -> set[str]:
     """Features that stand in toxic documents more often than chance allows among all features tried."""
     toxic, clean = Counter(), Counter()
     for words, label in zip(texts, labels):
-        (toxic if label else clean).update({f for w in words for f in word_features(w)})
+        if label:
+            toxic.update({f for w in words for f in word_features(w)})
+    for words, label in zip(texts, labels):
+        if not label:
+            clean.update({f for w in words for f in word_features(w) if f in toxic})
     share, found = float(labels.mean()), set()
     least = 2 * math.log(2 * len(toxic) + 2)
     for f, n in toxic.items():
@@ -170,19 +174,24 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
     if not 0 < y.sum() < len(y):
         odds = math.log(max(share, 1e-9) / max(1 - share, 1e-9))
         return ToxicityModel({}, -30.0, np.zeros((2, 2)), np.array([odds, 0.0, 0.0]))
-    signs = toxic_features([set(w) for w in words], y)
+    signs = toxic_features(words, y)
     # All toxic texts, and as many clean ones, teach the field.
     clean = np.flatnonzero(y == 0)[: int(y.sum())]
     chosen = [*np.flatnonzero(y == 1), *clean]
     names: dict[str, int] = {}
-    ids, truth, lengths = [], [], []
-    for i in chosen:
-        for w in words[i]:
-            fs = word_features(w)
-            ids.append([names.setdefault(f, len(names)) for f in fs] + [-1] * (len(PREFIXES) + 1 - len(fs)))
-            truth.append(bool(y[i]) and any(f in signs for f in fs))
-        lengths.append(len(words[i]))
-    ids, truth, lengths = np.array(ids).reshape(-1, len(PREFIXES) + 1), np.array(truth, float), np.array(lengths)
+    forms: dict[str, int] = {}
+    for w in {w for i in chosen for w in words[i]}:
+        forms[w] = len(forms)
+    features = np.full((len(forms), len(PREFIXES) + 1), -1, np.int32)
+    sign = np.zeros(len(forms), bool)
+    for w, k in forms.items():
+        fs = word_features(w)
+        features[k, :len(fs)] = [names.setdefault(f, len(names)) for f in fs]
+        sign[k] = any(f in signs for f in fs)
+    lengths = np.array([len(words[i]) for i in chosen])
+    form = np.fromiter((forms[w] for i in chosen for w in words[i]), np.int32, int(lengths.sum()))
+    truth = (sign[form] & np.repeat(y[chosen] == 1, lengths)).astype(float)
+    slots = np.where(features < 0, len(names), features)
     # The last weight belongs to missing features and stays at zero.
     w, squares = np.zeros(len(names) + 1), np.full(len(names) + 1, 1e-2)
     bias = math.log((truth.sum() + 1) / (len(truth) - truth.sum() + 1))
@@ -195,9 +204,9 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
     total = pairs.sum(0) / pairs.sum()
     moves = moves - np.log(total)
     for _ in range(EPOCHS):
-        p = marginals(bias + w[ids].sum(1), lengths, moves)
-        gradient = np.bincount(np.where(ids < 0, len(names), ids).ravel(),
-                               np.repeat(truth - p, ids.shape[1]), minlength=len(names) + 1)
+        p = marginals(bias + w[slots].sum(1)[form], lengths, moves)
+        each = np.bincount(form, truth - p, minlength=len(forms))
+        gradient = np.bincount(slots.ravel(), np.repeat(each, slots.shape[1]), minlength=len(names) + 1)
         gradient[-1] = 0
         gradient -= 1e-3 * w
         squares += gradient ** 2
