@@ -12,11 +12,12 @@ def adapter_cut_positions(seqs, adapter: str, max_error_rate: float = 0.1,
                           min_overlap: int = 3) -> np.ndarray:
     """0-based start of the leftmost acceptable adapter match in each read.
 
-    A match at offset p aligns the adapter prefix of length
+    Matches without gaps are sought first.  Such a match at offset p aligns the adapter prefix of length
     l = min(len(adapter), len(read) - p) to the read without gaps; it is
     acceptable when l >= min_overlap and it has at most
-    floor(max_error_rate * l) mismatches.  Reads without a match get their
-    length (nothing cut).
+    floor(max_error_rate * l) mismatches.  Reads without one are searched again
+    with missing and added bases counted as errors.  Reads without any match get
+    their length (nothing cut).
     """
     seqs = ["" if s is None else s for s in seqs]
     n = len(seqs)
@@ -47,9 +48,43 @@ def adapter_cut_positions(seqs, adapter: str, max_error_rate: float = 0.1,
         hit = rows[ok]
         cut[hit] = p
         found[hit] = True
+    rest = np.nonzero(~found & (lengths >= min_overlap))[0]
+    cut[rest] = _gapped_starts(mat[rest], lengths[rest], a, allowed, min_overlap)
     return cut
 
 
+def _gapped_starts(reads: np.ndarray, lengths: np.ndarray, adapter: np.ndarray, allowed: np.ndarray,
+                   min_overlap: int) -> np.ndarray:
+    """Where the adapter starts in each read if bases may be missing or added; the read's length if nowhere.
+
+    Edit distances of all adapter prefixes grow base by base over all reads at
+    once, together with the place where each best alignment began.  The whole
+    adapter may end anywhere, a part of it only at the read's end.
+    """
+    n, la = len(reads), len(adapter)
+    out = lengths.copy()
+    cost = np.repeat(np.arange(la + 1, dtype=np.int16)[:, None], n, axis=1)
+    start = np.zeros((la + 1, n), dtype=np.int32)
+    least = np.full(n, la + 1, dtype=np.int16)
+    for j in range(1, int(lengths.max(initial=0)) + 1):
+        base = reads[:, j - 1]
+        before, begun = cost.copy(), start.copy()
+        cost[0], start[0] = 0, j
+        for i in range(1, la + 1):
+            best, at = before[i - 1] + (base != adapter[i - 1]), begun[i - 1]
+            for other, place in ((before[i] + 1, begun[i]), (cost[i - 1] + 1, start[i - 1])):
+                better = other < best
+                best, at = np.where(better, other, best), np.where(better, place, at)
+            cost[i], start[i] = best, at
+        hit = (j <= lengths) & (cost[la] <= allowed[la]) & (cost[la] < least)
+        out[hit], least[hit] = start[la][hit], cost[la][hit]
+        ends = np.nonzero((j == lengths) & (least > la))[0]
+        for i in range(la - 1, min_overlap - 1, -1) if len(ends) else ():
+            ok = ends[(cost[i][ends] <= allowed[i]) & (out[ends] == lengths[ends])]
+            out[ok] = start[i][ok]
+    return out
+
+
 def adapter_cut_udf(adapter: str, max_error_rate: float = 0.1, min_overlap: int = 3):
     """pandas UDF returning the 1-based keep length (cut position) per read."""
 

@@ -81,11 +81,11 @@ def log_choose(n, k):
     return lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1)
 
 
-def hypergeom_upper(k, N, M, n):
-    """P(X >= k) for X ~ Hypergeometric(population N, successes M, draws n).
+def log_hypergeom_upper(k, N, M, n):
+    """log P(X >= k) for X ~ Hypergeometric(population N, successes M, draws n).
 
-    Terms are summed from the mode side in log space with the term-ratio
-    recurrence, vectorised over rows.
+    Terms are summed in log space as the term-ratio recurrence gives them, all
+    rows together, so p-values far below the smallest double keep their order.
     """
     k = np.asarray(k, dtype=float)
     N = np.asarray(N, dtype=float)
@@ -93,30 +93,22 @@ def hypergeom_upper(k, N, M, n):
     n = np.asarray(n, dtype=float)
     lo = np.maximum(0.0, n - (N - M))
     hi = np.minimum(n, M)
-    start = np.maximum(k, lo)
-    out = np.zeros_like(k)
-    valid = start <= hi
-    if not valid.any():
-        return np.where(k <= lo, 1.0, 0.0)
-    logden = log_choose(N, n)
-    x = start.copy()
-    logterm = log_choose(M, x) + log_choose(N - M, n - x) - logden
-    # Work relative to the largest term for stability.
-    terms = [logterm]
-    steps = int(np.max(np.where(valid, hi - start, 0)))
-    cur = logterm.copy()
-    for _ in range(steps):
-        with np.errstate(divide="ignore", invalid="ignore"):
+    x = np.maximum(k, lo)
+    valid = x <= hi
+    with np.errstate(divide="ignore", invalid="ignore"):
+        term = np.where(valid, log_choose(M, x) + log_choose(N - M, n - x) - log_choose(N, n), -np.inf)
+        total = term.copy()
+        for _ in range(int(np.max(np.where(valid, hi - x, 0), initial=0))):
             ratio = ((M - x) * (n - x)) / ((x + 1.0) * (N - M - n + x + 1.0))
-            cur = cur + np.log(np.where(x < hi, ratio, 1.0))
-        x = x + 1.0
-        terms.append(np.where(x <= hi, cur, -np.inf))
-    stack = np.vstack(terms)
-    top = np.max(stack, axis=0)
-    with np.errstate(invalid="ignore"):
-        total = top + np.log(np.sum(np.exp(stack - top), axis=0))
-    out = np.where(valid, np.minimum(1.0, np.exp(total)), 0.0)
-    return np.where(k <= lo, 1.0, out)
+            term = np.where(x < hi, term + np.log(ratio), -np.inf)
+            total = np.logaddexp(total, term)
+            x = x + 1.0
+    return np.where(k <= lo, 0.0, np.minimum(0.0, total))
+
+
+def hypergeom_upper(k, N, M, n):
+    """P(X >= k); 0 where it is below the smallest double."""
+    return np.exp(log_hypergeom_upper(k, N, M, n))
 
 
 @pandas_udf(T.DoubleType())
@@ -207,12 +199,13 @@ def odds_ratio_mle(a, b, c, d, chunk: int = 256) -> np.ndarray:
     return out
 
 
-@pandas_udf(T.StructType([T.StructField("p", T.DoubleType()),
+@pandas_udf(T.StructType([T.StructField("p", T.DoubleType()), T.StructField("neg_log10_p", T.DoubleType()),
                            T.StructField("odds", T.DoubleType())]))
 def fisher_udf(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.DataFrame:
-    """One-sided Fisher p and conditional-MLE odds ratio per row."""
+    """One-sided Fisher p, its -log10 and conditional-MLE odds ratio per row."""
     av, bv, cv, dv = (s.to_numpy(float) for s in (a, b, c, d))
-    return pd.DataFrame({"p": fisher_greater(av, bv, cv, dv), "odds": odds_ratio_mle(av, bv, cv, dv)})
+    log_p = log_hypergeom_upper(av, av + bv + cv + dv, av + bv, av + cv)
+    return pd.DataFrame({"p": np.exp(log_p), "neg_log10_p": np.abs(log_p) / math.log(10), "odds": odds_ratio_mle(av, bv, cv, dv)})
 
 
 def neg_log10(col: Column) -> Column:

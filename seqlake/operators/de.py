@@ -313,18 +313,25 @@ def prior_scales(wald: DataFrame, grid: int = 120) -> DataFrame:
 @F.pandas_udf(T.StructType([T.StructField("lfc", T.DoubleType()), T.StructField("se", T.DoubleType())]))
 def cauchy_posterior_mode(lfc: pd.Series, se: pd.Series, scale: pd.Series) -> pd.DataFrame:
     """Posterior mode and curvature-based SD of an LFC with a normal likelihood
-    (MLE, SE) and a Cauchy(0, scale) prior, by Newton steps on the log posterior."""
+    (MLE, SE) and a Cauchy(0, scale) prior.
+
+    The posterior can have two modes, one near the MLE and one near zero; Newton
+    steps climb from both ends and the higher mode counts."""
     b = lfc.to_numpy(float)
     s2 = se.to_numpy(float) ** 2
     c2 = scale.to_numpy(float) ** 2
-    x = b.copy()
-    for _ in range(60):
-        grad = -(x - b) / s2 - 2 * x / (c2 + x * x)
-        hess = -1.0 / s2 - 2 * (c2 - x * x) / (c2 + x * x) ** 2
-        step = np.where(hess < 0, grad / hess, -grad * s2)
-        x_new = x - step
-        # keep between 0 and the MLE, where the mode lies
-        x = np.clip(x_new, np.minimum(0, b), np.maximum(0, b))
+
+    def climb(x):
+        for _ in range(60):
+            grad = -(x - b) / s2 - 2 * x / (c2 + x * x)
+            hess = -1.0 / s2 - 2 * (c2 - x * x) / (c2 + x * x) ** 2
+            step = np.where(hess < 0, grad / hess, -grad * s2)
+            # keep between 0 and the MLE, where the modes lie
+            x = np.clip(x - step, np.minimum(0, b), np.maximum(0, b))
+        return x, -(x - b) ** 2 / (2 * s2) - np.log(c2 + x * x)
+
+    (far, far_height), (near, near_height) = climb(b.copy()), climb(np.zeros_like(b))
+    x = np.where(near_height > far_height, near, far)
     hess = -1.0 / s2 - 2 * (c2 - x * x) / (c2 + x * x) ** 2
     sd = np.where(hess < 0, np.sqrt(-1.0 / hess), np.sqrt(s2))
     return pd.DataFrame({"lfc": x, "se": sd})
@@ -345,8 +352,8 @@ def independent_filter(results: DataFrame, alpha: float = 0.1, n_theta: int = 50
                        upper_quantile: float = 0.95) -> DataFrame:
     """Pick the mean-count cutoff that maximises BH rejections at ``alpha``.
 
-    Candidate cutoffs are quantiles of baseMean from the share of zero means
-    up to ``upper_quantile``; genes at or below the chosen cutoff get a null
+    Candidate cutoffs are none at all, and quantiles of baseMean from the share
+    of zero means up to ``upper_quantile``; genes at or below the chosen cutoff get a null
     padj, the rest are BH-adjusted among themselves.  Returns the input rows
     (non-null pvalue) with filter_cutoff and padj added.
     """
@@ -356,7 +363,7 @@ def independent_filter(results: DataFrame, alpha: float = 0.1, n_theta: int = 50
     qs = tested.select("gene", "baseMean").distinct().agg(
         F.percentile("baseMean", F.array(*[F.lit(float(t)) for t in thetas]))).first()[0]
     cuts = F.array(*[F.struct(F.lit(i).alias("theta_i"), F.lit(float(q)).alias("cutoff"))
-                     for i, q in enumerate(qs)])
+                     for i, q in enumerate([0.0, *(qs or [])])])
     # Rejections per (comparison, cutoff): largest rank i with p_(i) <= alpha i / m.
     cand = tested.select("*", F.explode(cuts).alias("_cut")).select("*", "_cut.*").drop("_cut").filter(
         (F.col("baseMean") > F.col("cutoff")) | ((F.col("theta_i") == 0) & (F.col("cutoff") <= 0)))

@@ -18,8 +18,8 @@ from seqlake.functions.adapters import adapter_cut_udf
 
 MIN_LENGTH = 20
 QUALITY_CUTOFF = 20
-VALID_SEQ = "^[ACGTN]*$"
-VALID_QUAL = "^[!-~]*$"
+VALID_SEQ = r"^[ACGTN]*\z"
+VALID_QUAL = r"^[!-~]*\z"
 PAIR_COLS = ["sample_id", "read_id", "seq1", "qual1", "seq2", "qual2"]
 
 
@@ -69,9 +69,9 @@ def read_stats(reads: DataFrame) -> DataFrame:
                  F.sum(F.length(seq)).cast("bigint").alias("bases"),
                  F.min(F.length(seq)).alias("min_len"),
                  F.max(F.length(seq)).alias("max_len"),
-                 (F.sum(sq.count_chars(seq, "GC")) / F.sum(sq.count_chars(seq, "ACGT"))).alias("gc"),
-                 (F.sum(sq.quality_sum(qual)) / F.sum(F.length(qual))).alias("mean_quality"),
-                 (F.sum(sq.count_chars(seq, "N")) / F.sum(F.length(seq))).alias("n_fraction")))
+                 F.try_divide(F.sum(sq.count_chars(seq, "GC")), F.sum(sq.count_chars(seq, "ACGT"))).alias("gc"),
+                 F.try_divide(F.sum(sq.quality_sum(qual)), F.sum(F.length(qual))).alias("mean_quality"),
+                 F.try_divide(F.sum(sq.count_chars(seq, "N")), F.sum(F.length(seq))).alias("n_fraction")))
 
 
 def position_histogram(reads: DataFrame) -> DataFrame:
@@ -187,15 +187,15 @@ def qc_summary(reads: DataFrame, stage: str = "raw", probe: str = sq.ADAPTER_PRO
     agg = r.groupBy("sample_id").agg(
         F.count("*").alias("pairs"),
         F.count("seq1").alias("n1"),
-        (F.sum(sq.count_chars(s1, "GC")) / F.sum(sq.count_chars(s1, "ACGT"))).alias("gc1"),
-        (F.sum(sq.count_chars(s2, "GC")) / F.sum(sq.count_chars(s2, "ACGT"))).alias("gc2"),
-        (F.sum(sq.quality_sum(F.col("qual1"))) / F.sum(F.length("qual1"))).alias("mean_q1"),
-        (F.sum(F.when(s2.isNotNull(), sq.quality_sum(F.col("qual2"))))
-         / F.sum(F.when(s2.isNotNull(), F.length("qual2")))).alias("mean_q2"),
-        (F.count(F.when(F.locate(probe, s1) > 0, 1)) / F.count("seq1")).alias("adapter1"))
+        F.try_divide(F.sum(sq.count_chars(s1, "GC")), F.sum(sq.count_chars(s1, "ACGT"))).alias("gc1"),
+        F.try_divide(F.sum(sq.count_chars(s2, "GC")), F.sum(sq.count_chars(s2, "ACGT"))).alias("gc2"),
+        F.try_divide(F.sum(sq.quality_sum(F.col("qual1"))), F.sum(F.length("qual1"))).alias("mean_q1"),
+        F.try_divide(F.sum(F.when(s2.isNotNull(), sq.quality_sum(F.col("qual2")))),
+                     F.sum(F.when(s2.isNotNull(), F.length("qual2")))).alias("mean_q2"),
+        F.try_divide(F.count(F.when(F.locate(probe, s1) > 0, 1)), F.count("seq1")).alias("adapter1"))
     return (agg.join(distinct1, "sample_id", "left")
             .select(F.lit(stage).alias("stage"), "sample_id", "pairs", "gc1", "gc2",
-                    (F.lit(1.0) - F.col("distinct1") / F.col("n1")).alias("dup1"),
+                    (F.lit(1.0) - F.try_divide("distinct1", "n1")).alias("dup1"),
                     "mean_q1", "mean_q2", "adapter1"))
 
 

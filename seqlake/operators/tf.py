@@ -68,7 +68,7 @@ def region_enrichment(foreground: DataFrame, background: DataFrame, sites: DataF
     tested = spread_for_python(table, "set_id").withColumn("fisher", stats.fisher_udf("support", "b", "c", "d"))
     return tested.select("comparison", "subset", "set_id", "collection", "description",
                          "support", "b", "c", "d",
-                         stats.neg_log10(F.col("fisher.p")).alias("pValueLog"),
+                         F.col("fisher.neg_log10_p").alias("pValueLog"),
                          F.col("fisher.odds").alias("oddsRatio"))
 
 

@@ -28,11 +28,12 @@ def land_pairs(raw: DataFrame, out_dir: str) -> DataFrame:
     tb.check_schema(raw, "read_pairs")
     valid, quarantined = rd.split_valid(raw)
     spark = raw.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     valid_path = os.path.join(out_dir, "pairs")
-    (valid.hint("rebalance", "sample_id").write.mode("overwrite").partitionBy("sample_id")
+    (valid.hint("rebalance", "sample_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("sample_id")
      .parquet(valid_path))
-    (quarantined.hint("rebalance", "sample_id").write.mode("overwrite").partitionBy("sample_id")
+    (quarantined.hint("rebalance", "sample_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("sample_id")
      .parquet(os.path.join(out_dir, "quarantine")))
     return spark.read.parquet(valid_path).select(*rd.PAIR_COLS)
 

@@ -17,7 +17,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -63,8 +62,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 def stage_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return os.path.join(root, "seqlake-stages", f"{job}-{uuid.uuid4().hex[:12]}")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_parquet(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Write ``df`` as Parquet (overwriting) and return the written table.
+    """Write ``df`` as Parquet in place of all that ``path`` held, and return the written table.
 
     Reading the written files back cuts the lineage, so later stages restart
     from the shared folder instead of recomputing after a lost executor.  A
@@ -16,7 +16,7 @@ def write_parquet(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -27,7 +27,8 @@ def _stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
     """File stream over a table folder, or over one file through its folder and a name filter."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jvm_path).isFile():
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
@@ -59,7 +60,7 @@ def run_read_qc_stream(spark: SparkSession, reads_path: str, out_dir: str) -> Da
     query.awaitTermination()
     return (spark.read.parquet(totals_path)
             .select("sample_id", "pairs", "orphans", "bases1", "bases2",
-                    (F.col("gc_bases") / F.col("acgt_bases")).alias("gc1")))
+                    F.try_divide("gc_bases", "acgt_bases").alias("gc1")))
 
 
 def run_gene_count_stream(spark: SparkSession, alignments_path: str, exons: DataFrame,
