@@ -17,16 +17,20 @@ kinds every score is the share of toxic labels, or 0.
 from __future__ import annotations
 
 import math
+import pickle
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlake.llm.common import filter_rows, map_batches, read_table
 from seqlake.llm.wordhash import ASCII_PUNCTUATION, hash_words, shingle_hashes, spaced_words, word_spans
+from seqlake.session import ship_package
 
 TRAINING_DOCUMENTS = 3000
 TOXIC_SCORE = 0.7
@@ -232,9 +236,20 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
     """Fit on up to ``most`` labelled documents that are not held out."""
     marked = labels.filter("toxic is not null").select("doc_id", "toxic").filter(~is_held_out())
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.text or ""))
-    return fit_toxicity([r.text or "" for r in rows], [r.toxic for r in rows])
+    ship_package(docs.sparkSession)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = list(batches)
+        if not held:
+            return
+        rows = pd.concat(held).sort_values(["doc_id", "text"])
+        model = fit_toxicity(rows["text"].tolist(), rows["toxic"].tolist())
+        yield pd.DataFrame({"model": [pickle.dumps(model)]})
+
+    # The sample is bounded, so one task can learn from it and spare the driver.
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    learnt = rows.repartition(1).mapInPandas(fit, "model binary").collect() if not chosen.isEmpty() else []
+    return pickle.loads(learnt[0].model) if learnt else fit_toxicity([], [])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC_SCORE) -> DataFrame:
