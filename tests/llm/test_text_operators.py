@@ -234,7 +234,7 @@ def test_reader_reports_damaged_bytes_and_goes_on():
 
 
 def test_bigram_model_equals_direct_count_and_sums_to_one(spark, tmp_path):
-    texts = ["a b a b c", "b a B a", "c c a d", None, "e\x0bf  a b"]
+    texts = ["a b a b c", "b a B a", "c c a d", None, "e\x0bf  a b", "x y " * 300]
     os.makedirs(f"{tmp_path}/m")
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = kneser_ney.train_bigrams(frame, f"{tmp_path}/m", 3)
