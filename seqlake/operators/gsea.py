@@ -105,9 +105,11 @@ def gsea(results: DataFrame, members: DataFrame, min_size: int = 10, max_size: i
          .withColumn("total", F.sum("w").over(fam))
          .withColumn("cum", F.sum("w").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
          .withColumn("k", F.row_number().over(ordered)))
-    miss = (F.col("rank") - F.col("k")) / (F.col("n") - F.col("m"))
-    h = (h.withColumn("after", F.col("cum") / F.col("total") - miss)
-         .withColumn("before", (F.col("cum") - F.col("w")) / F.col("total") - miss))
+    # A set of every gene, or one whose genes all stand still, has no enrichment to speak of.
+    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    miss = share(F.col("rank") - F.col("k"), F.col("n") - F.col("m"))
+    h = (h.withColumn("after", share(F.col("cum"), F.col("total")) - miss)
+         .withColumn("before", share(F.col("cum") - F.col("w"), F.col("total")) - miss))
     obs = h.groupBy("comparison", "set_id", "m").agg(
         F.greatest(F.lit(0.0), F.max("after")).alias("top"),
         F.least(F.lit(0.0), F.min("before")).alias("bottom"),
