@@ -19,12 +19,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqlake.llm.common import map_batches
-from seqlake.llm.wordhash import hash_words, shingle_hashes
+from seqlake.llm.wordhash import hash_words, text_hashes
 from seqlake.sources.sinks import materialize
 
 _MARKS = re.compile(r"(?:[ \t]*>)+")
@@ -71,12 +72,13 @@ def _keys(messages: DataFrame) -> DataFrame:
                 for whole, passage in passages(lines, level):
                     rows.append((message, level, whole, len(passage)))
                     texts.append(passage.encode("utf-8", "surrogatepass"))
-        keys = []
+        keys, wordless = [], []
         for _, h, at in hash_words(texts):
-            keys += [int(shingle_hashes(h[a:b], b - a)[0]) - (1 << 63) if b > a else None for a, b in zip(at[:-1], at[1:])]
+            keys.append(text_hashes(h, at).view(np.int64))
+            wordless.append(np.diff(at) == 0)
         message, level, whole, size = zip(*rows)
         return pa.RecordBatch.from_arrays(
-            [pa.array(message, pa.int64()), pa.array(level, pa.int32()), pa.array(whole), pa.array(keys, pa.int64()),
+            [pa.array(message, pa.int64()), pa.array(level, pa.int32()), pa.array(whole), pa.array(np.concatenate(keys), mask=np.concatenate(wordless)),
              pa.array(size, pa.int64())], names=["message_id", "level", "whole", "key", "size"])
 
     return map_batches(messages, work, "message_id long, level int, whole boolean, key long, size long").filter(

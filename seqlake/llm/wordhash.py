@@ -84,6 +84,15 @@ def hash_words(texts: list[bytes], separators: bytes = WHITE_SPACE,
         yield a, mix(h), np.searchsorted(starts, begins)
 
 
+def text_hashes(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hash of all words of each text in their order; ``at`` says where texts begin, as ``hash_words`` does."""
+    n = np.diff(at)
+    place = np.arange(len(words)) - np.repeat(at[:-1], n)
+    total = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _power_table(_BASE, int(n.max(initial=0)) + 1)[place], out=total[1:])
+    return mix(total[at[1:]] - total[at[:-1]])
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive words, by its first word."""
     n = len(words) - size + 1
