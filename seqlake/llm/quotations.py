@@ -10,8 +10,12 @@ same, the earliest counts as the original, so common phrases link once.
 
 Ids grow with time: a message replies to a smaller id, and in a conversation
 ordered by id every reply follows what it answers.  Messages without a known
-original, null texts among them, begin a conversation of their own.  Repeated
-rows are one message.
+original, null texts among them, begin a conversation of their own.  Rows of
+one id are one message: it quotes what any of them quotes and keeps the greatest
+text.
+
+Texts are parsed once.  Only hashes are joined; of the texts, only what each
+author wrote is shuffled.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ from pyspark.sql import functions as F
 
 from seqlake.llm.common import map_batches
 from seqlake.llm.wordhash import hash_words, text_hashes
-from seqlake.sources.sinks import materialize
+from seqlake.session import stage_dir
+from seqlake.sources.sinks import materialize, write_parquet
 
 _MARKS = re.compile(r"(?:[ \t]*>)+")
 _INTRODUCTION = re.compile(r"^[^\n>]{0,200}:[ \t]*$")
@@ -62,32 +67,39 @@ def passages(lines: list[tuple[int, str]], level: int) -> Iterator[tuple[bool, s
             held = []
 
 
-def _keys(messages: DataFrame) -> DataFrame:
-    """Message id, quote level (0: the message's own), whole or paragraph, hash and length of every passage."""
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        rows, texts = [], []
-        for message, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+_PASSAGES = "array<struct<level: int, whole: boolean, key: long, size: long>>"
+
+
+def _parse(messages: DataFrame) -> DataFrame:
+    """Each message's own text and all its passages: quote level (0: its own), whole or paragraph, hash and length."""
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own, ends, rows, texts = [], [0], [], []
+        for text in batch.column(1).to_pylist():
             lines = quote_levels(text or "")
+            own.append(own_text(lines))
             for level in range(max(at for at, _ in lines) + 1):
                 for whole, passage in passages(lines, level):
-                    rows.append((message, level, whole, len(passage)))
+                    rows.append((level, whole, len(passage)))
                     texts.append(passage.encode("utf-8", "surrogatepass"))
+            ends.append(len(rows))
         keys, wordless = [], []
         for _, h, at in hash_words(texts):
             keys.append(text_hashes(h, at).view(np.int64))
             wordless.append(np.diff(at) == 0)
-        message, level, whole, size = zip(*rows)
+        level, whole, size = zip(*rows)
+        found = pa.StructArray.from_arrays(
+            [pa.array(level, pa.int32()), pa.array(whole), pa.array(np.concatenate(keys), mask=np.concatenate(wordless)),
+             pa.array(size, pa.int64())], names=["level", "whole", "key", "size"])
         return pa.RecordBatch.from_arrays(
-            [pa.array(message, pa.int64()), pa.array(level, pa.int32()), pa.array(whole), pa.array(np.concatenate(keys), mask=np.concatenate(wordless)),
-             pa.array(size, pa.int64())], names=["message_id", "level", "whole", "key", "size"])
+            [batch.column(0), pa.array(own, pa.string()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)],
+            names=["message_id", "text", "passages"])
 
-    return map_batches(messages, work, "message_id long, level int, whole boolean, key long, size long").filter(
-        "key is not null")
+    return map_batches(messages, work, f"message_id long, text string, passages {_PASSAGES}")
 
 
-def find_parents(messages: DataFrame) -> DataFrame:
-    """(message_id, parent_id) of every message that quotes a known earlier one."""
-    keys = materialize(_keys(messages))
+def find_parents(parsed: DataFrame) -> DataFrame:
+    """(message_id, parent_id) of every parsed message that quotes a known earlier one."""
+    keys = parsed.select("message_id", F.inline("passages")).filter("key is not null")
     originals = keys.filter("level = 0").groupBy("key", "whole").agg(F.min("message_id").alias("parent_id"))
     found = keys.filter("level > 0").join(originals, ["key", "whole"]).filter("parent_id < message_id")
     best = F.max(F.struct(-F.col("level"), "whole", "size", -F.col("parent_id"), "parent_id"))
@@ -113,15 +125,10 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     ``messages`` has message_id and text.  Ordered by conversation_id and
     message_id, the result reads as conversations.
     """
-    messages = messages.select(F.col("message_id").cast("long").alias("message_id"), "text").groupBy("message_id").agg(
-        F.max("text").alias("text"))
-    rooted = _rooted(find_parents(messages))
-
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        own = [own_text(quote_levels(t or "")) for t in batch.column(1).to_pylist()]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.string())], names=["message_id", "text"])
-
-    texts = map_batches(messages, work, "message_id long, text string")
-    return texts.join(rooted, "message_id", "left").select(
+    spark = messages.sparkSession
+    parsed = write_parquet(_parse(messages.select(F.col("message_id").cast("long").alias("message_id"), "text")),
+                           stage_dir(spark, "quotations"))
+    texts = parsed.groupBy("message_id").agg(F.max("text").alias("text"))
+    return texts.join(_rooted(find_parents(parsed)), "message_id", "left").select(
         F.coalesce("conversation_id", "message_id").alias("conversation_id"), "message_id", "parent_id",
         F.coalesce("depth", F.lit(0)).alias("depth"), "text")
