@@ -107,16 +107,24 @@ def find_parents(parsed: DataFrame) -> DataFrame:
 
 
 def _rooted(replies: DataFrame) -> DataFrame:
-    """(message_id, parent_id, conversation_id, depth) of replies; each round doubles the steps taken up."""
-    paths = materialize(replies.select("message_id", "parent_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth")))
-    while True:
-        above = paths.select(F.col("message_id").alias("at"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        paths = materialize(paths.join(above, F.col("top") == F.col("at"), "left").select(
-            "message_id", "parent_id", F.coalesce("next", "top").alias("top"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")))
-        if paths.filter("moved").isEmpty():
-            return paths.select("message_id", "parent_id", F.col("top").alias("conversation_id"), "depth")
-        paths = paths.drop("moved")
+    """(message_id, parent_id, conversation_id, depth) of replies.
+
+    Each round doubles the steps taken up, and only for replies that have not
+    yet reached the message that began their conversation.
+    """
+    replies = materialize(replies)
+    answers = replies.select(F.col("message_id").alias("at"))
+    climbing = materialize(replies.join(answers, F.col("parent_id") == F.col("at"), "left").select(
+        "message_id", "parent_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"), F.col("at").isNotNull().alias("more")))
+    arrived = climbing.filter("not more")
+    while not (climbing := climbing.filter("more")).isEmpty():
+        above = arrived.unionByName(climbing).select(
+            F.col("message_id").alias("at"), F.col("top").alias("next"), F.col("depth").alias("steps"), F.col("more").alias("further"))
+        climbing = materialize(climbing.join(above, F.col("top") == F.col("at")).select(
+            "message_id", "parent_id", F.col("next").alias("top"), (F.col("depth") + F.col("steps")).alias("depth"),
+            F.col("further").alias("more")))
+        arrived = arrived.unionByName(climbing.filter("not more"))
+    return arrived.select("message_id", "parent_id", F.col("top").alias("conversation_id"), "depth")
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:

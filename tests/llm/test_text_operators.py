@@ -169,6 +169,12 @@ def test_quotes_rebuild_conversations(spark):
     assert (got[3].text, got[4].text, got[7].text) == ("So do I.", "Why?", "")
 
 
+def test_long_reply_chains_reach_their_first_message(spark):
+    chain = [(1, "Point 1.")] + [(i, f"Point {i}.\n> Point {i - 1}.") for i in range(2, 39)]
+    got = {r.message_id: r for r in quotations.link_quotes(spark.createDataFrame(chain, "message_id long, text string")).collect()}
+    assert {i: (r.conversation_id, r.depth) for i, r in got.items()} == {i: (1, i - 1) for i in range(1, 39)}
+
+
 def test_mix_meets_all_margins(spark):
     rng = random.Random(3)
     rows = [(i, prose(rng.randrange(20, 60), i) + (" | a | b" * 20 if rng.random() < 0.3 else ""),
