@@ -23,7 +23,7 @@ DOWNSTREAM = 100
 def _bins(start, end, bin_size: int):
     first = F.floor(start / bin_size)
     last = F.floor((end - 1) / bin_size)
-    return F.explode(F.sequence(first, F.greatest(first, last)))
+    return F.sequence(first, F.greatest(first, last))
 
 
 def overlap_join(left: DataFrame, right: DataFrame, left_span, right_span,
@@ -36,11 +36,19 @@ def overlap_join(left: DataFrame, right: DataFrame, left_span, right_span,
     further join condition.  The right side is broadcast when it fits the
     broadcast bound (checked), otherwise both sides shuffle on (chrom, bin) and
     adaptive execution splits skewed bins.
+
+    With ``how="left"`` no left row is lost, not even one without an interval;
+    a row that touches several bins then also comes back once, unmatched, for
+    each bin in which it meets nothing.
     """
     lc, ls, le = left_span
     rc, rs, re = right_span
-    lb = left.filter(F.col(le) > F.col(ls)).withColumn("_lbin", _bins(F.col(ls), F.col(le), bin_size))
-    rb = right.filter(F.col(re) > F.col(rs)).withColumn("_rbin", _bins(F.col(rs), F.col(re), bin_size))
+    if how == "left":
+        touched = F.when(F.col(le) > F.col(ls), _bins(F.col(ls), F.col(le), bin_size))
+        lb = left.withColumn("_lbin", F.explode_outer(touched))
+    else:
+        lb = left.filter(F.col(le) > F.col(ls)).withColumn("_lbin", F.explode(_bins(F.col(ls), F.col(le), bin_size)))
+    rb = right.filter(F.col(re) > F.col(rs)).withColumn("_rbin", F.explode(_bins(F.col(rs), F.col(re), bin_size)))
     if broadcast_right is None:
         broadcast_right = fits_broadcast(right)
     if broadcast_right:

@@ -72,6 +72,14 @@ def test_count_features_matches_reference(spark, small_dir):
     assert len(got) == samples * (genes + 5)
 
 
+def test_alignments_are_shuffled_once(spark, small_dir, capsys):
+    t = tb.Tables(spark, small_dir)
+    ct.count_pairs(tb.load_alignments(t.alignments), tb.load_features(t.features)).explain("simple")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*read_id", plan)) == 1
+    assert len(re.findall(r"FileScan parquet .*read_id", plan)) == 1
+
+
 def test_stream_counts_equal_batch_counts(spark, small_dir):
     out = tempfile.mkdtemp(prefix="seqlake-stream-")
     streamed = streams.stream_gene_counts(spark, small_dir, out)
