@@ -5,15 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seqlake.session import stage_dir
 from seqlake.sources import merge as mg
 from seqlake.sources import tables as tb
 from seqlake.streaming import intake
 
-MERGE_GROUPS = 4
-
 
 def stream_read_qc(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     tb.Tables(spark, root)
@@ -29,18 +26,14 @@ def stream_gene_counts(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 def merge_gene_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Merge every sample's count batch into a persistent table, then merge one
-    group again to show that a repeated batch changes nothing.
+    """Merge every sample's count batch into a persistent table.
 
-    Batches touch disjoint samples, so they are submitted in a few groups of
-    samples (each group one Spark job) rather than one job per sample.
+    A sample's batch touches that sample's partition alone, so the batches at
+    hand are merged by one job.  The job can be run again over the same
+    ``out_dir``, also after a stop: a batch merged twice changes nothing.
     """
     t = tb.Tables(spark, root)
     out_dir = out_dir or stage_dir(spark, "merge_gene_counts")
     target = os.path.join(out_dir, "gene_counts")
-    counts = t.gene_counts
-    group = F.abs(F.hash("sample_id")) % MERGE_GROUPS
-    for g in list(range(MERGE_GROUPS)) + [0]:
-        mg.merge_count_batch(counts.filter(group == g), t.sample_sheet, target,
-                             os.path.join(out_dir, "staging"))
+    mg.merge_count_batch(t.gene_counts, t.sample_sheet, target, os.path.join(out_dir, "staging"))
     return mg.read_merged(spark, target)

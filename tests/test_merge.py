@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from seqlake.plans import streams
 from seqlake.sources import merge as mg
 from seqlake.sources import tables as tb
 
@@ -29,6 +30,13 @@ def test_merges_in_any_order_equal_the_loader(spark, small_dir):
     assert got == want
 
 
+def test_merge_job_can_run_again(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="seqlake-merge-")
+    first, again = (sorted(tuple(r) for r in streams.merge_gene_counts(spark, small_dir, out).collect()) for _ in range(2))
+    t = tb.Tables(spark, small_dir)
+    assert first == again == sorted(tuple(r) for r in tb.load_gene_counts(t.gene_counts, t.sample_sheet).collect())
+
+
 def test_batch_replaces_earlier_rows_of_its_keys(spark):
     sheet = spark.createDataFrame([("S1", "A")], "sample_id string, condition string")
     out = tempfile.mkdtemp(prefix="seqlake-merge-")
