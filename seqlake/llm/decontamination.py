@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from seqlake.llm.common import filter_rows, map_batches, read_table
-from seqlake.llm.wordhash import spaced_words, word_spans
+from seqlake.llm.wordhash import spaced_words, split_words, word_spans
 
 WINDOW_WORDS = 13
 # A document is contaminated when this many times its hit words reach its words.
@@ -52,7 +52,7 @@ def build_automaton(items: list[tuple[str, str]], window: int = WINDOW_WORDS) ->
     """Automaton over the windows of ``items``; a match gives (characters, words, item ids)."""
     owners: dict[str, set[str]] = {}
     for item, text in items:
-        words = text.split()
+        words = split_words(text)
         for i in range(max(1, len(words) - window + 1)):
             owners.setdefault(" ".join(["", *words[i:i + window], ""]), set()).add(item)
     automaton = ahocorasick.Automaton()

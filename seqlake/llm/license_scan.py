@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqlake.llm.common import map_batches, read_table
 from seqlake.llm.license_templates import PHRASES, TEMPLATES
-from seqlake.llm.wordhash import spaced_words
+from seqlake.llm.wordhash import spaced_words, split_words
 
 RESULT = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, "
           "labels string, score double, matches array<struct<label: string, first_word: int, end_word: int>>")
@@ -41,7 +41,7 @@ class WordAutomaton:
         self.anchor = ""
         run, opened, end = [], [], 0
         for m in [*_MARKUP.finditer(template), None]:
-            words = spaced_words(template[end:m.start() if m else None]).split()
+            words = split_words(spaced_words(template[end:m.start() if m else None]))
             self.steps += words
             if not opened:
                 run += words
@@ -118,7 +118,7 @@ def scan_text(text: str | None) -> tuple:
     words, matches = None, []
     for label, automaton in _automata().items():
         if automaton.anchor in normal:
-            words = normal.split() if words is None else words
+            words = split_words(normal) if words is None else words
             matches += [{"label": label, "first_word": a, "end_word": b} for a, b in automaton.find(words)]
     starts = [p for found in places.values() for p in found]
     labels = {*places, *(m["label"] for m in matches)}

@@ -119,6 +119,15 @@ def spaced_words(text: str | None) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1") if words else " "
 
 
+def split_words(spaced: str) -> list[str]:
+    """The words of what ``spaced_words`` gives.
+
+    Its characters stand for bytes, so only the plain space parts words: ``str.split()`` would also cut at
+    0x85 and 0xA0, which are parts of letters such as the French a with grave accent.
+    """
+    return spaced.split(" ")[1:-1]
+
+
 _ALNUM_WORD = re.compile(b"[^" + re.escape(ASCII_PUNCTUATION) + b"]+")
 
 

@@ -131,9 +131,11 @@ def test_copies_leave_one_document(docs):
 
 
 def test_windows_are_found_in_blocks_as_by_search(spark):
-    items = [(1, prose(30, 11)), (2, "Tiny item."), (3, None), (4, "--"), (5, prose(13, 12))]
+    items = [(1, prose(30, 11)), (2, "Tiny item."), (3, None), (4, "--"), (5, prose(13, 12)),
+             (6, "Voilà"), (7, "prix\u00a0fixe à " + prose(14, 14))]
     texts = [f"Intro. {items[0][1].upper()} outro", "a TINY, item b", prose(40, 13), None, "tiny itemised",
-             " ".join(items[4][1].split()[:12]), f"{items[4][1]} " + "pad " * 300]
+             " ".join(items[4][1].split()[:12]), f"{items[4][1]} " + "pad " * 300,
+             "Et voilà!", f"Le {items[6][1]}, х"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     word = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -265,13 +267,15 @@ def test_templates_accept_exact_mandatory_wording(spark):
     full = re.sub(r"<<(begin|end)Optional>>", "", full)
     texts = {1: f"Header\n{full}\nfooter", 2: full.replace("without restriction", "with restriction"),
              3: re.sub(r"<<beginOptional>>.*?<<endOptional>>", "", mit.replace('">><<', '" ><<')).split("IN NO EVENT")[0],
-             4: "MIT license mit LICENSE", 5: None, 6: "Licensed under the Apache License, Version 2.0"}
+             4: "MIT license mit LICENSE", 5: None, 6: "Licensed under the Apache License, Version 2.0",
+             7: f"à\u00a0b {full}"}
     got = by_id(license_scan.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
     assert "mit-text" in got[1].labels and "mit-text" not in got[2].labels and "mit-text" not in got[3].labels
     assert (got[4].n_base, got[4].first_word, got[4].last_word, got[4].base_labels) == (2, 0, 2, "mit")
     assert (got[5].n_words, got[5].labels, got[5].score, got[5].first_word) == (0, "", 0.0, None)
     assert got[6].labels == "apache,apache-2.0-notice" and got[6].score == 1.0
     assert json.dumps(got[6].base_labels) == '"apache"'
+    assert [m.first_word for m in got[7].matches if m.label == "mit-text"] == [1]
 
 
 def test_filters_keep_all_columns(spark, docs):
