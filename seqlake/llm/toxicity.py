@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlake.llm.common import filter_rows, map_batches, read_table
-from seqlake.llm.wordhash import ASCII_PUNCTUATION, hash_words, shingle_hashes, spaced_words, word_spans
+from seqlake.llm.wordhash import ASCII_PUNCTUATION, hash_words, shingle_hashes, spaced_words, split_words, word_spans
 from seqlake.session import ship_package
 
 TRAINING_DOCUMENTS = 3000
@@ -110,7 +110,7 @@ class ToxicityModel:
 
     def tag(self, texts: list[str | None]) -> list[np.ndarray]:
         """P(toxic) of each word of each text; 0 throughout texts that cannot hold a LIKELY word."""
-        words = [spaced_words(t).split() for t in texts]
+        words = [split_words(spaced_words(t)) for t in texts]
         lengths = np.array([len(w) for w in words], np.int64)
         out, emission = [np.zeros(n) for n in lengths], [self.emission(w) for w in words]
         # Neighbours can raise a word's log odds by no more than this.
@@ -173,7 +173,7 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Learn from labelled documents; 1 is toxic."""
     own = without_copies(texts)
     texts, y = [texts[i] for i in own], np.array(labels, np.int64)[own]
-    words = [spaced_words(t).split() for t in texts]
+    words = [split_words(spaced_words(t)) for t in texts]
     share = float(y.mean()) if len(y) else 0.0
     if not 0 < y.sum() < len(y):
         odds = math.log(max(share, 1e-9) / max(1 - share, 1e-9))

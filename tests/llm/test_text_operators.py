@@ -199,6 +199,15 @@ def test_toxic_labels_are_met_on_held_out_rows(spark, sf_dir):
     assert table.get((0, 1), 0) < 0.01 * table[0, 0]
 
 
+def test_toxic_last_word_after_a_no_break_space(spark):
+    # Invented texts, in which "dégoûtà" stands for an insult.
+    rows = [(i, prose(30, i) + (" dégoûtà" if i % 2 else "")) for i in range(120)] + [(900, "a\u00a0b dégoûtà"), (901, "à\u00a0b")]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id long, toxic int")
+    got = by_id(toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels))
+    assert [(s.start, s.end) for s in got[900].spans] == [(4, 11)] and got[901].spans == []
+    assert (got[900].predicted, got[901].predicted) == (1, 0)
+
+
 def test_marginals_equal_those_over_all_labellings():
     rng = np.random.default_rng(1)
     emission, moves = rng.normal(size=7), rng.normal(size=(2, 2))
