@@ -40,6 +40,8 @@ SMALL_NODE = 500
 MOST_SPLITS = 3
 BLOCK_TEXTS = 500
 _COLUMNS = 8192
+# Chance of a run of the sketch to be picked at a split: texts just similar enough share one picked run on average.
+PICK_RATE = LINK_OF[1] / LINK_OF[0] / SKETCH
 
 PATH = "path long, content long"
 
@@ -89,23 +91,42 @@ def _sketched(docs: DataFrame) -> DataFrame:
                        "doc_id long, content long, size int, sketch binary")
 
 
-def repetitions(similarity: float, recall: float) -> int:
-    """Runs from the top until texts of this similarity meet with the wanted chance.
+def _shares(n: int) -> np.ndarray:
+    """Chances that 0, 1, ... ``n`` of n runs are shared by texts just similar enough to be linked."""
+    part, whole = LINK_OF
+    return np.array([math.comb(n, k) * part**k * (whole - part)**(n - k) / whole**n for k in range(n + 1)])
+
+
+def repetitions(recall: float) -> int:
+    """Runs from the top until texts just similar enough to be linked meet in a leaf with the wanted chance.
 
-    At each split two texts share on average one picked run, so they survive it
-    with a chance of 1 - 1/e; few nodes need a second split.
+    Two texts stay together at a split if they share a picked run that stays shared at all further splits; frequent
+    runs make nodes that are split as often as allowed.  All repetitions use one sketch, so the chance is taken over
+    the number of runs that two sketches share.
     """
-    return math.ceil(math.log(1 - recall) / math.log(1 - (1 - math.exp(-1)))) + 2
+    shared, meet = np.arange(SKETCH + 1), np.ones(SKETCH + 1)
+    for _ in range(MOST_SPLITS + 1):
+        meet = 1 - (1 - PICK_RATE * meet) ** shared
+    n = 1
+    while _shares(SKETCH) @ (1 - meet) ** n > 1 - recall:
+        n += 1
+    return n
+
+
+def least_shares(recall: float) -> np.ndarray:
+    """For sketches that rest on 0, 1, ... SKETCH runs, the shared part below which texts are not candidates."""
+    least = [max(1, int(np.searchsorted(np.cumsum(_shares(n)), 1 - recall, side="right"))) / max(1, n)
+             for n in range(SKETCH + 1)]
+    return np.array(least)
 
 
 def _split(rows: DataFrame, starts: int) -> DataFrame:
     """Children of nodes: rows (path, content, sketch) to (path, content).  With ``starts``, of so many roots."""
-    rate = LINK_OF[1] / LINK_OF[0] / SKETCH
     slots = np.arange(SKETCH, dtype=np.uint64)
 
     def children(paths: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         chance = mix(paths[:, None] * np.uint64(0xD6E8FEB86659FD93) + slots)
-        row, slot = np.nonzero(chance < np.uint64(int(rate * 2**64)))
+        row, slot = np.nonzero(chance < np.uint64(int(PICK_RATE * 2**64)))
         return row, mix(chance[row, slot] + sketches[row, slot].astype(np.uint64))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -144,25 +165,27 @@ def _meet(blocks: np.ndarray) -> np.ndarray:
     return across if across.any() else ~np.eye(len(blocks), dtype=bool)
 
 
-def _candidates(table: pa.Table) -> pa.Table:
+def _candidates(table: pa.Table, least: np.ndarray) -> pa.Table:
     """Links (a, b) that hold together what looks similar in one node."""
     content, first = np.unique(np.array(table.column("content")), return_index=True)
     sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint32).reshape(-1, SKETCH)[first]
     size, same = np.array(table.column("size"))[first], np.zeros((len(first), len(first)), np.int16)
     for column in sketch.T:
         same += column[:, None] == column[None, :]
-    # Three standard errors below the similarity sought; short texts have few runs to judge by.
+    # Short texts have few runs to judge by.
     judged = np.minimum(SKETCH, np.minimum(size[:, None], size[None, :]))
-    wanted = LINK_OF[0] / LINK_OF[1]
-    similar = same / SKETCH >= wanted - 3 * np.sqrt(wanted * (1 - wanted) / judged)
+    similar = same / SKETCH >= least[judged]
     roots = local_roots(similar & _meet(np.array(table.column("block"))[first]))
     linked = roots != np.arange(len(roots))
     return pa.table({"a": content[linked], "b": content[roots[linked]]})
 
 
-def candidate_links(sets: DataFrame, starts: int) -> DataFrame:
+def candidate_links(sets: DataFrame, recall: float) -> DataFrame:
     """Links (a, b) between contents that chosen paths bring together."""
-    rows, leaves = _split(sets.withColumn("path", F.lit(0).cast("long")), starts), None
+    # Half of the links that may be missed are left to the paths, half to the comparison of sketches.
+    each = (1 + recall) / 2
+    least = least_shares(each)
+    rows, leaves = _split(sets.withColumn("path", F.lit(0).cast("long")), repetitions(each)), None
     for depth in range(MOST_SPLITS + 1):
         sizes = rows.groupBy("path").agg(F.count("*").alias("n")).filter("n > 1")
         rows = materialize(rows.join(sizes, "path"))
@@ -173,7 +196,8 @@ def candidate_links(sets: DataFrame, starts: int) -> DataFrame:
             break
         rows = _split(large.select("path", "content").join(sets, "content"), 0)
     members = in_blocks(leaves, "path", SMALL_NODE).join(sets, "content")
-    return members.groupBy("path", "pair").applyInArrow(_candidates, "a long, b long")
+    return members.groupBy("path", "pair").applyInArrow(
+        lambda table: _candidates(table, least), "a long, b long")
 
 
 def shared_runs(runs: list[np.ndarray]) -> np.ndarray:
@@ -213,8 +237,7 @@ def link_texts(docs: DataFrame, recall: float = TARGET_RECALL) -> DataFrame:
     sets = materialize(sketched.filter("content is not null").groupBy("content").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("size").alias("size"),
         F.first("sketch").alias("sketch")))
-    found = candidate_links(sets.select("content", "size", "sketch"),
-                            repetitions(LINK_OF[0] / LINK_OF[1], recall))
+    found = candidate_links(sets.select("content", "size", "sketch"), recall)
     clusters = connected_components(found).withColumnRenamed("member", "content")
     sizes = clusters.groupBy("root").agg(F.count("*").alias("n"))
     clustered = materialize(clusters.join(sizes, "root").join(sets.select("content", "doc_id", "copies"), "content"))

@@ -117,6 +117,17 @@ def test_join_equals_brute_force(spark):
         assert got[i].class_id == min(seen)
 
 
+def test_isolated_pairs_are_found_after_all_splits(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SMALL_NODE", 1)
+    rows = []
+    for i in range(400):
+        # 90 runs of five words each, of which 80 are shared by both texts: a similarity of exactly 0.8.
+        words = [f"w{i}x{k}" for k in range(94)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:84], *(f"v{i}x{k}" for k in range(10))]))]
+    got = jaccard_join.link_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.filter("n_links = 1 and class_id = doc_id - doc_id % 2").count() == 800
+
+
 def test_groups_over_one_block_are_compared_whole(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 5)
     base = prose(100, 8)
