@@ -6,6 +6,7 @@ stored once, under the smallest page id; the others become revisit records.
 The reader checks each record's version line, length and digest.  Where a check
 fails it searches on for the next gzip member or plain version line at which a
 valid record begins, goes on from there, and reports the bytes between as a gap.
+Members that hold several records are searched in the same way once unpacked.
 
 A null page is an empty payload.  Rows that repeat a page id each get a record.
 """
@@ -32,6 +33,7 @@ REVISIT_BYTES = 0
 RECORDS_PER_FILE = 20_000
 
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _LAST_BYTE = "\0"
 _FEED = 1 << 16
 
@@ -101,16 +103,25 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYT
      .option("lineSep", _LAST_BYTE).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
-def _member(data: memoryview, at: int) -> tuple[bytes, int]:
-    """Content of the gzip member at ``at`` and where it ends; raises zlib.error or EOFError."""
-    unzip, parts = zlib.decompressobj(31), []
+def _member(data: memoryview, at: int) -> tuple[bytes, int, str | None]:
+    """Content of the gzip member at ``at`` as far as it can be read, where that ends, and why it ends early, if so."""
+    unzip, parts, begin, step = zlib.decompressobj(31), [], at, _FEED
     while not unzip.eof:
-        fed = data[at:at + _FEED]
+        fed = data[at:at + step]
         if not len(fed):
-            raise EOFError("it is cut off")
-        parts.append(unzip.decompress(fed))
+            return b"".join(parts), at, "it is cut off"
+        try:
+            parts.append(unzip.decompress(fed))
+        except zlib.error as error:
+            if step == 1:
+                return b"".join(parts), at, str(error)
+            # A failed call gives nothing, so its bytes are read again one by one, up to the damage.
+            unzip, step = zlib.decompressobj(31), 1
+            for k in range(begin, at, _FEED):
+                unzip.decompress(data[k:k + _FEED])
+            continue
         at += len(fed)
-    return b"".join(parts), at - len(unzip.unused_data)
+    return b"".join(parts), at - len(unzip.unused_data), None
 
 
 def _headers(data: bytes) -> dict[str, str]:
@@ -142,31 +153,58 @@ def _parsed(data: bytes | memoryview, at: int) -> tuple[dict, dict, bytes, int]:
     return headers, http, payload, stop + 4
 
 
+def _unpacked_records(plain: bytes) -> tuple[list[tuple], str | None]:
+    """Headers, HTTP headers and payload of all valid records in ``plain``, and what is wrong with the first other."""
+    found, why, at = [], None, 0
+    while at < len(plain):
+        try:
+            *record, at = _parsed(plain, at)
+            found.append(tuple(record))
+        except ValueError as error:
+            why = why or str(error)
+            following = _VERSION.search(plain, at + 1)
+            at = following.start() if following else len(plain)
+    return found, why
+
+
 def read_records(content: bytes) -> Iterator[Record]:
-    """All valid records of an archive, and the gaps between them."""
+    """All valid records of an archive, and the gaps between them.
+
+    Records of a gzip member have its position and length.  A member with damage gives its valid records and then a
+    gap; what follows the damage can be read unless the compressed stream itself breaks there.
+    """
     data, at, gap, why = memoryview(content), 0, None, ""
+    salvaged, until = [], 0
     while at < len(data):
-        try:
-            if content.startswith(b"\x1f\x8b\x08", at):
-                plain, end = _member(data, at)
-                found, inner = [], 0
-                while inner < len(plain):
-                    *record, inner = _parsed(plain, inner)
-                    found.append(Record(at, end - at, None, *record))
-            else:
+        found, broken = [], None
+        if content.startswith(b"\x1f\x8b\x08", at):
+            plain, end, broken = _member(data, at)
+            found, error = _unpacked_records(plain)
+            error = broken or error
+        else:
+            try:
                 *record, end = _parsed(data, at)
-                found = [Record(at, end - at, None, *record)]
-        except (ValueError, EOFError, zlib.error) as error:
-            if gap is None:
-                gap, why = at, str(error)
-            following = _START.search(content, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None:
+                found, error = [tuple(record)], None
+            except ValueError as failure:
+                end, error = at, str(failure)
+                broken = error
+        following = end
+        if broken:
+            start = _START.search(content, at + 1)
+            following = start.start() if start else len(data)
+        if at < until:
+            # A broken member may hold its records uncompressed, where the search meets them again.
+            found = [r for r in found if r not in salvaged]
+        if gap is not None and (found or not error):
             yield Record(gap, at - gap, why)
             gap = None
-        yield from found
-        at = end
+        for record in found:
+            yield Record(at, following - at, None, *record)
+        if error and gap is None:
+            gap, why = at, error
+        if broken and found:
+            salvaged, until = found, end
+        at = following
     if gap is not None:
         yield Record(gap, len(data) - gap, why)
 

@@ -261,6 +261,19 @@ def test_reader_reports_damaged_bytes_and_goes_on():
     assert gaps == [(first, data.index(plain[3])), (last, last + 4)]
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_valid_records_of_a_damaged_member_are_kept(level):
+    # Deliberately damaged archives of one gzip member: a record with a wrong digest, a wrong checksum, a cut-off end.
+    plain = [warc.page_record(i, None, prose(4000, i).encode(), None) for i in range(6)]
+    ids = lambda data: [r.headers["warc-record-id"][10:-1] for r in warc.read_records(data) if r.gap is None]
+    wrong = gzip.compress(b"".join([*plain[:2], plain[2].replace(b"river", b"rover", 1), *plain[3:]]), level)
+    assert ids(wrong + gzip.compress(plain[0])) == ["0", "1", "3", "4", "5", "0"]
+    assert [r.gap for r in warc.read_records(wrong)][-1] == "the digest is wrong"
+    whole = gzip.compress(b"".join(plain), level)
+    assert ids(whole[:-8] + b"\0" * 8) == ["0", "1", "2", "3", "4", "5"]
+    assert ids(whole[:-40]) == ["0", "1", "2", "3", "4"]
+
+
 def test_bigram_model_equals_direct_count_and_sums_to_one(spark, tmp_path):
     texts = ["a b a b c", "b a B a", "c c a d", None, "e\x0bf  a b", "x y " * 300]
     os.makedirs(f"{tmp_path}/m")
