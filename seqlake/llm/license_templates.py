@@ -5,6 +5,15 @@
 be replaced by any other.
 """
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY <<var;name="provider";original="THE COPYRIGHT HOLDERS AND CONTRIBUTORS";match="12">>
+"AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+<<var;name="holder";original="THE COPYRIGHT HOLDER OR CONTRIBUTORS";match="12">> BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 TEMPLATES = {
     "mit-text": """
 <<beginOptional>>MIT License<<endOptional>>
@@ -21,10 +30,55 @@ THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRI
 OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
 SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
     "isc-text": """
-Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose with
-or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all
-copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<var;name="author";original="THE AUTHOR";match="12">> DISCLAIMS ALL
-WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.""",
+Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose
+with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in
+all copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<var;name="author";original="THE AUTHOR";match="12">> DISCLAIMS
+ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO
+EVENT SHALL <<var;name="liable";original="THE AUTHOR";match="12">> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.""",
+    "bsd-2-clause-text": """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: <<beginOptional>>1.<<endOptional>> Redistributions of source code must retain the
+above copyright notice, this list of conditions and the following disclaimer. <<beginOptional>>2.<<endOptional>>
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+""" + _BSD_DISCLAIMER,
+    "bsd-3-clause-text": """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: <<beginOptional>>1.<<endOptional>> Redistributions of source code must retain the
+above copyright notice, this list of conditions and the following disclaimer. <<beginOptional>>2.<<endOptional>>
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+<<beginOptional>>3.<<endOptional>> Neither the name of
+<<var;name="organization";original="the copyright holder";match="12">> nor the names of its contributors may be used
+to endorse or promote products derived from this software without specific prior written permission.
+""" + _BSD_DISCLAIMER,
+    "apache-2.0-header": """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at
+<<var;name="scheme";original="http";match="1">>://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable
+law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
+WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
+permissions and limitations under the License.""",
+    "gpl-2.0-header": """
+<<var;name="program";original="This program";match="8">> is free software: you can redistribute it and/or modify it
+under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of
+the License, or (at your option) any later version. <<var;name="program";original="This program";match="8">> is
+distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. You should
+have received a copy of the GNU General Public License along with
+<<var;name="program";original="this program";match="8">>; if not, write to the Free Software Foundation, Inc.""",
+    "gpl-3.0-header": """
+<<var;name="program";original="This program";match="8">> is free software: you can redistribute it and/or modify it
+under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of
+the License, or (at your option) any later version. <<var;name="program";original="This program";match="8">> is
+distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. You should
+have received a copy of the GNU General Public License along with
+<<var;name="program";original="this program";match="8">>. If not, see
+<<var;name="scheme";original="https";match="1">>://www.gnu.org/licenses/""",
     "mit-notice": """
 <<beginOptional>>Released<<endOptional>> <<beginOptional>>Licensed<<endOptional>> under the
 <<beginOptional>>terms of the<<endOptional>> MIT License""",

@@ -311,6 +311,25 @@ def test_templates_accept_exact_mandatory_wording(spark):
     assert [m.first_word for m in got[7].matches if m.label == "mit-text"] == [1]
 
 
+@pytest.mark.parametrize("label", ["mit-text", "isc-text", "bsd-2-clause-text", "bsd-3-clause-text", "apache-2.0-header",
+                                   "gpl-2.0-header", "gpl-3.0-header"])
+def test_a_changed_last_sentence_is_refused(label):
+    full = re.sub(r"<<var[^>]*original=\"([^\"]*)\"[^>]*>>", r"\1", license_scan.TEMPLATES[label])
+    full = re.sub(r"<<(begin|end)Optional>>", "", full)
+    words = full.split()
+    labels = lambda text: license_scan.scan_text(text)[5].split(",")
+    assert label in labels(f"Header\n{full}\nfooter")
+    assert label not in labels(" ".join([*words[:-1], "changed"])) and label not in labels(" ".join(words[:-6]))
+
+
+def test_the_liability_sentence_of_isc_is_mandatory():
+    text = re.sub(r"<<var[^>]*>>", "Ann", license_scan.TEMPLATES["isc-text"])
+    text = " ".join(re.sub(r"<<(begin|end)Optional>>", "", text).split())
+    assert "IN NO EVENT" in text
+    assert license_scan.scan_text(text)[6] == 1.0
+    assert license_scan.scan_text(text.split("IN NO EVENT")[0])[6] == 0.0
+
+
 def test_filters_keep_all_columns(spark, docs):
     labels = spark.createDataFrame([(1, 0), (2, 1), (3, None)], "doc_id long, toxic int")
     benchmark = spark.createDataFrame([(1, "short text")], "item_id long, text string")
