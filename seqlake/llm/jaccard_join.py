@@ -267,7 +267,10 @@ def link_texts(docs: DataFrame, recall: float = TARGET_RECALL) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, recall: float = TARGET_RECALL) -> DataFrame:
-    """One document of each group of near copies, that of the least id, with all its columns."""
+    """One document of each group of near copies, that of the least id, with all its columns.
+
+    Rows that repeat an id are one document and stay together.
+    """
     copies = link_texts(docs, recall).filter("class_id < doc_id").select(F.col("doc_id").alias("_copy"))
     return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
 

@@ -116,7 +116,11 @@ def rake(sources: DataFrame, shares: dict[str, dict[str, float]], source_power:
 
 def mix_documents(docs: DataFrame, shares: dict[str, dict[str, float]] | None = None, budget: float = BUDGET,
                   source_power: float = SOURCE_POWER, seed: int = 17) -> DataFrame:
-    """The documents drawn, with ``mix`` added: their topic, tokens, rate and number of copies."""
+    """The documents drawn, with ``mix`` added: their topic, tokens, rate and number of copies.
+
+    A column of that name is replaced.  Rows that repeat an id are drawn together.
+    """
+    docs = docs.drop("mix")
     shares = shares or {"lang": LANGUAGE_SHARES, "topic": TOPIC_SHARES}
     weighted = docs.select(_known("source").alias("source"), _known("lang").alias("lang"),
                            _known(text_topic(F.col("text"))).alias("topic"), token_weight(F.col("text")).alias("tokens"))

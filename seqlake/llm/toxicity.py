@@ -9,7 +9,8 @@ each word's probability; a document's score is the logistic regression of its
 label on the most probable and the expected number of toxic words.
 
 Learning reads at most ``TRAINING_DOCUMENTS`` labelled documents, chosen by a
-hash of their id; scoring reads every text whole.  Null and empty texts hold no
+hash of their id; of these, the field learns from all toxic ones and as many
+clean ones.  Scoring reads every text whole.  Null and empty texts hold no
 toxic word and get the score of a text without one.  Without labels of both
 kinds every score is the share of toxic labels, or 0.
 """

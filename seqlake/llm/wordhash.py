@@ -57,20 +57,36 @@ def _blocks(texts: list[bytes], size: int) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
-def hash_words(texts: list[bytes], separators: bytes = WHITE_SPACE,
-               block: int = _BLOCK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Hash every word of UTF-8 ``texts``, with A-Z read as a-z.
+def _pieces(text: bytes, separators: bytes, size: int) -> list[bytes]:
+    """``text`` cut before separators into parts of ``size`` bytes or little more; words stay whole."""
+    gap, out, first = re.compile(b"[" + re.escape(separators) + b"]"), [], 0
+    while len(text) - first > size and (found := gap.search(text, first + size)):
+        out.append(text[first:found.start()])
+        first = found.start()
+    return [*out, text[first:]]
+
+
+def hash_words(texts: list[bytes], separators: bytes = WHITE_SPACE, block: int = _BLOCK,
+               fold: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Hash every word of UTF-8 ``texts``; with ``fold``, A-Z are read as a-z.
 
     Yields, for successive ranges of texts, the index of the first text, the
     word hashes of the range in reading order, and the offsets at which each
-    text's words begin (one more than there are texts).
+    text's words begin (one more than there are texts).  A text longer than
+    ``block`` is hashed in parts, so only its hashes are held whole.
     """
     lower = np.arange(256, dtype=np.uint8)
-    lower[65:91] += 32
+    if fold:
+        lower[65:91] += 32
     inside = np.ones(256, dtype=bool)
     inside[list(separators)] = False
     gap = separators[:1]
     for a, b in _blocks(texts, block):
+        if b == a + 1 and len(texts[a]) > 2 * block:
+            words = np.concatenate([h for part in _pieces(texts[a], separators, block)
+                                    for _, h, _ in hash_words([part], separators, 4 * max(block, len(part)), fold)])
+            yield a, words, np.array([0, len(words)])
+            continue
         data = np.frombuffer(gap + gap.join(texts[a:b]) + gap, dtype=np.uint8)
         edges = np.flatnonzero(np.diff(inside[data].view(np.int8))) + 1
         starts, ends = edges[0::2], edges[1::2]
