@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from seqlake.llm import periodic_runs, prefix_trie, secret_scan
+from seqlake.llm import periodic_runs, prefix_trie, secret_scan, toxicity
 from seqlake.llm.common import cut_by_bytes
 from seqlake.llm.wordhash import hash_words
 
@@ -149,15 +149,15 @@ def test_no_conversations_no_root(spark):
     assert nodes.count() == ends.count() == 0
 
 
-def test_pipeline_runs_all_stages(spark, sf_dir, tmp_path):
+def test_pipeline_runs_all_stages(spark, small_dir, tmp_path):
     import corpus_pipeline
     # A column that the last stage adds itself must not stop it.
     for name in ("documents", "labels", "benchmark"):
-        table = spark.read.parquet(f"{sf_dir}/{name}.parquet")
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
         (table.selectExpr("*", "'x' as mix") if name == "documents" else table).write.parquet(f"{tmp_path}/{name}.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert mixed.columns == docs.columns and 0 < mixed.count() < docs.count()
     assert mixed.join(docs.drop("mix"), docs.drop("mix").columns, "left_anti").isEmpty()
-    toxic = spark.read.parquet(f"{tmp_path}/labels.parquet").filter("toxic = 1")
-    assert mixed.join(toxic, "doc_id").count() < 0.1 * toxic.count()
+    toxic = toxicity.document_toxicity(spark, str(tmp_path)).filter("predicted = 1")
+    assert not toxic.isEmpty() and mixed.join(toxic, "doc_id", "left_semi").isEmpty()
