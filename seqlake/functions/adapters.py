@@ -10,14 +10,15 @@ from pyspark.sql.functions import pandas_udf
 
 def adapter_cut_positions(seqs, adapter: str, max_error_rate: float = 0.1,
                           min_overlap: int = 3) -> np.ndarray:
-    """0-based start of the leftmost acceptable adapter match in each read.
+    """0-based start of the best acceptable adapter match in each read.
 
-    Matches without gaps are sought first.  Such a match at offset p aligns the adapter prefix of length
+    A match without gaps at offset p aligns the adapter prefix of length
     l = min(len(adapter), len(read) - p) to the read without gaps; it is
     acceptable when l >= min_overlap and it has at most
-    floor(max_error_rate * l) mismatches.  Reads without one are searched again
-    with missing and added bases counted as errors.  Reads without any match get
-    their length (nothing cut).
+    floor(max_error_rate * l) mismatches; the leftmost one counts.  Unless that
+    holds the whole adapter, the read is searched again with missing and added
+    bases counted as errors, and the match with more adapter bases, less two for
+    each error, wins.  Reads without any match get their length (nothing cut).
     """
     seqs = ["" if s is None else s for s in seqs]
     n = len(seqs)
@@ -33,6 +34,7 @@ def adapter_cut_positions(seqs, adapter: str, max_error_rate: float = 0.1,
             mat[i, :len(s)] = np.frombuffer(s.encode("ascii", "replace"), dtype=np.uint8)
     cut = lengths.copy()
     found = np.zeros(n, dtype=bool)
+    score = np.full(n, np.iinfo(np.int64).min)
     allowed = np.floor(max_error_rate * np.arange(la + 1) + 1e-9).astype(np.int64)
     for p in range(max(width - min_overlap + 1, 0)):
         overlap = np.minimum(la, lengths - p)
@@ -48,14 +50,19 @@ def adapter_cut_positions(seqs, adapter: str, max_error_rate: float = 0.1,
         hit = rows[ok]
         cut[hit] = p
         found[hit] = True
-    rest = np.nonzero(~found & (lengths >= min_overlap))[0]
-    cut[rest] = _gapped_starts(mat[rest], lengths[rest], a, allowed, min_overlap)
+        score[hit] = (ov - 2 * errs)[ok]
+    rest = np.nonzero((~found | (lengths - cut < la)) & (lengths >= min_overlap))[0]
+    starts, scores = _gapped_starts(mat[rest], lengths[rest], a, allowed, min_overlap)
+    better = scores > score[rest]
+    cut[rest[better]] = starts[better]
     return cut
 
 
 def _gapped_starts(reads: np.ndarray, lengths: np.ndarray, adapter: np.ndarray, allowed: np.ndarray,
-                   min_overlap: int) -> np.ndarray:
-    """Where the adapter starts in each read if bases may be missing or added; the read's length if nowhere.
+                   min_overlap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the adapter starts in each read if bases may be missing or added, and the score of that match.
+
+    Reads that it is not in give their length and a score below all others.
 
     Edit distances of all adapter prefixes grow base by base over all reads at
     once, together with the place where each best alignment began.  The whole
@@ -66,6 +73,7 @@ def _gapped_starts(reads: np.ndarray, lengths: np.ndarray, adapter: np.ndarray,
     cost = np.repeat(np.arange(la + 1, dtype=np.int16)[:, None], n, axis=1)
     start = np.zeros((la + 1, n), dtype=np.int32)
     least = np.full(n, la + 1, dtype=np.int16)
+    score = np.full(n, np.iinfo(np.int64).min)
     for j in range(1, int(lengths.max(initial=0)) + 1):
         base = reads[:, j - 1]
         before, begun = cost.copy(), start.copy()
@@ -78,11 +86,12 @@ def _gapped_starts(reads: np.ndarray, lengths: np.ndarray, adapter: np.ndarray,
             cost[i], start[i] = best, at
         hit = (j <= lengths) & (cost[la] <= allowed[la]) & (cost[la] < least)
         out[hit], least[hit] = start[la][hit], cost[la][hit]
+        score[hit] = la - 2 * cost[la][hit].astype(np.int64)
         ends = np.nonzero((j == lengths) & (least > la))[0]
         for i in range(la - 1, min_overlap - 1, -1) if len(ends) else ():
             ok = ends[(cost[i][ends] <= allowed[i]) & (out[ends] == lengths[ends])]
-            out[ok] = start[i][ok]
-    return out
+            out[ok], score[ok] = start[i][ok], i - 2 * cost[i][ok].astype(np.int64)
+    return out, score
 
 
 def adapter_cut_udf(adapter: str, max_error_rate: float = 0.1, min_overlap: int = 3):

@@ -112,6 +112,39 @@ def position_profile(reads: DataFrame) -> DataFrame:
                       *[(F.col(f"_{b}") / F.col("reads")).alias(b) for b in "acgtn"])
 
 
+def tile_quality(reads: DataFrame) -> DataFrame:
+    """Mean quality by flow-cell tile and position, and how far it lies from the mean of all tiles.
+
+    Flow cell, lane and tile are the third to fifth part of a read id of seven parts or more; reads with other ids form
+    a group without a tile, which is compared with nothing.  Every tile weighs the same, however many reads it has.
+    """
+    part = F.split("read_id", ":")
+    known = F.size(part) >= 7
+    tiled = mates(reads).filter("qual is not null").select(
+        "sample_id", "mate", *[F.when(known, part[i]).alias(name) for i, name in ((2, "flowcell"), (3, "lane"), (4, "tile"))],
+        F.posexplode(sq.chars(F.col("qual"))).alias("pos0", "qc"))
+    spot = ["sample_id", "mate", "flowcell", "lane", "tile", "position"]
+    means = tiled.withColumn("position", (F.col("pos0") + 1).cast("int")).groupBy(*spot).agg(
+        F.count("*").alias("reads"), F.avg(F.ascii("qc") - sq.PHRED_OFFSET).alias("mean_q"))
+    named = F.when(F.col("tile").isNotNull(), F.col("mean_q"))
+    usual = F.avg(named).over(Window.partitionBy("sample_id", "mate", "position"))
+    return means.select(*spot, "reads", "mean_q", (named - usual).alias("deviation"))
+
+
+def read_distributions(reads: DataFrame) -> DataFrame:
+    """Number of reads by length, by mean quality and by GC percentage, for each sample and mate.
+
+    Quality and GC are rounded down.  Reads without quality, or without any of the four bases, count under null.
+    """
+    seq, qual = F.upper("seq"), F.col("qual")
+    gc, bases = sq.count_chars(seq, "GC"), sq.count_chars(seq, "ACGT")
+    whole = lambda total, n: F.when(n > 0, F.floor(F.try_divide(total, n)))
+    values = {"length": F.length("seq"), "quality": whole(sq.quality_sum(qual), F.length(qual)), "gc": whole(100 * gc, bases)}
+    measured = mates(reads).select("sample_id", "mate", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), value.cast("int").alias("value")) for name, value in values.items()])))
+    return measured.groupBy("sample_id", "mate", "measure", "value").agg(F.count("*").alias("reads"))
+
+
 def approx_quality_quantiles(reads: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per-position quality quartiles from a mergeable quantile sketch.
 

@@ -72,6 +72,25 @@ def region_enrichment(foreground: DataFrame, background: DataFrame, sites: DataF
                          F.col("fisher.odds").alias("oddsRatio"))
 
 
+def tf_targets(results: DataFrame, foreground: DataFrame, sites: DataFrame, cutoff: float = SIGNIFICANT_LOG_P) -> DataFrame:
+    """Changed genes whose promoters hold sites of a significant TF: the network behind ``significant_tfs``.
+
+    ``results`` are those of ``region_enrichment`` for ``foreground``.  One row per comparison, subset, TF and gene.  A
+    site that is repeated, or lies in two promoters of the gene, counts once.
+    """
+    enriched = results.filter(F.col("pValueLog") >= cutoff).select("comparison", "subset", "set_id", "collection")
+    regions = foreground.select(*REGION_KEY).distinct()
+    spans = sites.join(enriched.select("set_id").distinct(), "set_id", "left_semi").select(
+        "set_id", F.col("chrom").alias("s_chrom"), F.col("start").alias("s_start"), F.col("end").alias("s_end")).distinct()
+    hits = overlap_join(spans, regions, ("s_chrom", "s_start", "s_end"), ("chrom", "start", "end"),
+                        bin_size=4096, broadcast_right=False)
+    held = foreground.select("comparison", "subset", *REGION_KEY).distinct().join(hits, REGION_KEY)
+    return held.join(enriched, ["comparison", "subset", "set_id"]).groupBy(
+        "comparison", "subset", "collection", F.col("name").cast("bigint").alias("entrez")).agg(
+        F.count_distinct("set_id").alias("n_sets"), F.count_distinct("chrom", "start", "end", "strand").alias("n_promoters"),
+        F.count_distinct("set_id", "s_chrom", "s_start", "s_end").alias("n_sites"))
+
+
 def rank_enrichment(results: DataFrame) -> DataFrame:
     """Descending ranks of p score, odds ratio and support within (comparison, subset)."""
     fam = Window.partitionBy("comparison", "subset")

@@ -83,6 +83,14 @@ def position_profile(spark: SparkSession, root: str) -> DataFrame:
     return rd.position_profile(_raw(spark, root))
 
 
+def tile_quality(spark: SparkSession, root: str) -> DataFrame:
+    return rd.tile_quality(tb.Tables(spark, root).read_pairs)
+
+
+def read_distributions(spark: SparkSession, root: str) -> DataFrame:
+    return rd.read_distributions(tb.Tables(spark, root).read_pairs)
+
+
 def approx_quality_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return rd.approx_quality_quantiles(_raw(spark, root))
 
@@ -110,9 +118,9 @@ def qc_summary(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) over the raw read table.
 _MATES = """
 mates AS (
-  SELECT sample_id, 1 AS mate, seq1 AS seq, qual1 AS qual FROM read_pairs WHERE seq1 IS NOT NULL
+  SELECT sample_id, read_id, 1 AS mate, seq1 AS seq, qual1 AS qual FROM read_pairs WHERE seq1 IS NOT NULL
   UNION ALL
-  SELECT sample_id, 2 AS mate, seq2 AS seq, qual2 AS qual FROM read_pairs WHERE seq2 IS NOT NULL)
+  SELECT sample_id, read_id, 2 AS mate, seq2 AS seq, qual2 AS qual FROM read_pairs WHERE seq2 IS NOT NULL)
 """
 
 VALID_PAIRS_SQL = """
@@ -137,6 +145,26 @@ SELECT sample_id, mate, count(*) AS reads, sum(length(seq)) AS bases,
 FROM mates GROUP BY 1, 2
 """
 
+TILE_QUALITY_SQL = "WITH" + _MATES + """,
+spots AS (SELECT sample_id, mate, string_split(read_id, ':') AS part, qual, unnest(range(1, length(qual) + 1)) AS position
+          FROM mates WHERE qual IS NOT NULL),
+tiles AS (SELECT sample_id, mate, CASE WHEN len(part) >= 7 THEN part[3] END AS flowcell,
+                 CASE WHEN len(part) >= 7 THEN part[4] END AS lane, CASE WHEN len(part) >= 7 THEN part[5] END AS tile,
+                 position, count(*) AS reads, avg(ascii(substr(qual, position, 1)) - 33) AS mean_q
+          FROM spots GROUP BY ALL)
+SELECT *, CASE WHEN tile IS NOT NULL THEN mean_q - avg(mean_q) FILTER (tile IS NOT NULL)
+                                                   OVER (PARTITION BY sample_id, mate, position) END AS deviation
+FROM tiles
+"""
+READ_DISTRIBUTIONS_SQL = "WITH" + _MATES + """,
+sums AS (SELECT sample_id, mate, seq, qual, list_sum([ascii(c) - 33 for c in string_split(qual, '')]) AS q,
+                length(regexp_replace(seq, '[^GCgc]', '', 'g')) AS gc, length(regexp_replace(seq, '[^ACGTacgt]', '', 'g')) AS n
+         FROM mates),
+found AS (SELECT sample_id, mate, 'length' AS measure, length(seq) AS value FROM sums
+          UNION ALL SELECT sample_id, mate, 'quality', CASE WHEN length(qual) > 0 THEN q::BIGINT // length(qual) END FROM sums
+          UNION ALL SELECT sample_id, mate, 'gc', CASE WHEN n > 0 THEN 100 * gc // n END FROM sums)
+SELECT *, count(*) AS reads FROM found GROUP BY ALL
+"""
 DUPLICATION_LEVELS_SQL = "WITH" + _MATES + """,
 counts AS (SELECT sample_id, mate, seq, count(*) AS n FROM mates GROUP BY 1, 2, 3)
 SELECT sample_id, mate, n AS level, count(*) AS sequences, sum(n) AS reads FROM counts GROUP BY 1, 2, 3

@@ -115,6 +115,15 @@ def significant_tfs(spark: SparkSession, root: str) -> DataFrame:
     return tf.significant_tfs(_enrichment(spark, root))
 
 
+def tf_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Genes that each significant TF may regulate, per comparison and subset."""
+    t = tb.Tables(spark, root)
+    mapped = materialize(_mapped_results(spark, root))
+    bg = materialize(background_promoters(_promoters(spark, root), mapped))
+    fg = materialize(foreground_promoters(bg, mapped))
+    return tf.tf_targets(materialize(tf.region_enrichment(fg, bg, t.sites, t.site_sets)), fg, t.sites)
+
+
 def tf_grid(spark: SparkSession, root: str) -> DataFrame:
     res = materialize(_enrichment(spark, root))
     return tf.tf_grid(res, tf.significant_tfs(res))

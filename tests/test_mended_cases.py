@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from seqlake.functions import stats
@@ -91,3 +92,12 @@ def test_rewritten_table_holds_no_earlier_partitions(spark, tmp_path):
     frame, path = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), str(tmp_path / "t")
     write_parquet(frame, path, ["k"])
     assert write_parquet(frame.filter("k = 'a'"), path, ["k"]).count() == 1
+
+
+@pytest.mark.parametrize("tail", ["AGA", "CCT", "AGATC", ""])
+def test_chance_bases_at_the_end_hide_no_gapped_adapter(tail):
+    from seqlake.functions.adapters import adapter_cut_positions
+    from seqlake.functions.sequence import ADAPTER_R1
+    insert = "CCTTGGCATTCCGGTTACCA" * 2
+    whole, gapped = insert + ADAPTER_R1 + "TTTT" + tail, insert + ADAPTER_R1[:15] + ADAPTER_R1[16:] + "TTTT" + tail
+    assert adapter_cut_positions([whole, gapped, insert + "AGATCG"], ADAPTER_R1).tolist() == [len(insert)] * 3

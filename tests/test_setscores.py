@@ -97,3 +97,24 @@ def test_moderated_t_and_calls(spark):
     assert calls["up"].t == pytest.approx(3 / math.sqrt(0.8 * 0.5))
     # The two-sided 5 percent point of t with 10 degrees of freedom.
     assert linear.stats.t_two_sided(2.228138852, 10) == pytest.approx(0.05, abs=1e-8)
+
+
+def test_tiny_chances_agree_with_many_draws():
+    rng = np.random.default_rng(5)
+    weights = np.abs(np.sort(rng.normal(size=400))[::-1])
+    drawn = np.sort(np.argsort(rng.random((60_000, 400)), axis=1)[:, :12], axis=1)
+    null = gsea._walk_extremes(drawn + 1.0, weights[drawn], 400)
+    for sign in (1, -1):
+        levels = np.quantile(sign * null, [0.9, 0.99, 0.999]).tolist()
+        found = gsea.tail_chances(weights, 12, sign, levels, np.random.default_rng(2))
+        assert np.abs(np.log10(np.array(found) / [0.1, 0.01, 0.001])).max() < 0.3
+
+
+def test_a_planted_set_is_found_among_thousands(spark):
+    rng = np.random.default_rng(3)
+    n = 2000
+    results = spark.createDataFrame([("a_vs_b", i, float(x)) for i, x in enumerate(np.sort(rng.normal(size=n))[::-1])],
+                                    "comparison string, entrez long, lfc double")
+    rows = [(f"s{k}", int(g)) for k in range(5000) for g in rng.choice(n, 15, replace=False)] + [("planted", g) for g in range(0, 60, 3)]
+    row, = gsea.gsea(results, spark.createDataFrame(rows, "set_id string, entrez long")).collect()
+    assert row.set_id == "planted" and row.pvalue < 1e-8 and row.padj < 1e-4
