@@ -29,11 +29,11 @@ from seqlake.sources.sinks import materialize
 # Rows that the draws of one comparison are dealt out by.
 BLOCKS = 16
 # Sets with fewer draws beyond them than this have their p-value split.
-RARE = 10
+RARE = 1
 # Random sets that are kept above each level, and changes that each goes through there.
-CHAINS = 400
-MOVES = 40
-LEAST_CHANCE = 1e-50
+CHAINS = 101
+MOVES = 16
+LEAST_CHANCE = 1e-10
 
 
 def _walk_extremes(ranks, weights, n):
@@ -110,7 +110,7 @@ def _split_levels(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.Dat
             yield pd.DataFrame({"comparison": row.comparison, "set_id": [s["set_id"] for s in row.sets], "chance": chances})
 
 
-def permutation_tests(ranked: DataFrame, observed: DataFrame, n_perm: int = 10_000,
+def permutation_tests(ranked: DataFrame, observed: DataFrame, n_perm: int = 2000,
                       seed: int = 42) -> DataFrame:
     """Permutation p-value and normalised score of every observed set score.
 
@@ -140,7 +140,7 @@ def permutation_tests(ranked: DataFrame, observed: DataFrame, n_perm: int = 10_0
 
 
 def gsea(results: DataFrame, members: DataFrame, min_size: int = 10, max_size: int = 500,
-         n_perm: int = 10_000, p_cutoff: float = 0.01, padj_cutoff: float = 0.01) -> DataFrame:
+         n_perm: int = 2000, p_cutoff: float = 0.01, padj_cutoff: float = 0.01) -> DataFrame:
     """Enrichment of each set at the top or bottom of each comparison's ranking.
 
     results: (comparison, entrez, lfc); members: (set_id, entrez).

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqlake.functions.joins import fits_broadcast
+from seqlake.functions.positions import with_position
 
 DEFAULT_BIN = 16_384
 UPSTREAM = 300
@@ -123,10 +124,6 @@ def promoter_regions(tss: DataFrame, id_map: DataFrame, sizes: DataFrame) -> Dat
 
 
 def with_sort_ordinal(regions: DataFrame) -> DataFrame:
-    """Add the 1-based position in (chrom, start, end, name, strand) order.
-
-    Promoter tables are bounded by the annotation (one row per gene island), so
-    a single ordered window over them is small.
-    """
-    order = Window.orderBy("chrom", "start", "end", "name", "strand")
-    return regions.withColumn("ordinal", F.row_number().over(order).cast("bigint"))
+    """Add the 1-based position in (chrom, start, end, name, strand) order."""
+    placed = with_position(regions, ["chrom", "start", "end", "name", "strand"], "ordinal")
+    return placed.withColumn("ordinal", F.col("ordinal") + 1)
