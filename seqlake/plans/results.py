@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqlake.operators import genesets as gs
+from seqlake.operators import likeness, themes
 from seqlake.operators import results as rs
 from seqlake.session import stage_dir
 from seqlake.sources import tables as tb
@@ -62,6 +63,17 @@ def over_representation(spark: SparkSession, root: str, results: DataFrame | Non
                       F.col("universe_n").alias("N"), "pvalue", "padj", "q")
 
 
+def pathway_themes(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched pathways joined into themes, so that hundreds of overlapping findings can be read."""
+    _, mapped, members = _mapped_and_members(spark, root)
+    return themes.pathway_themes(over_representation(spark, root), members, mapped, gs.contrast_foreground(mapped))
+
+
+def compare_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Which stimuli change expression alike, or in opposite ways."""
+    return likeness.compare_responses(_results(spark, root))
+
+
 def enrich_contrasts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Per-contrast enrichment tables: up genes labelled condition1, down condition2.
 
@@ -249,3 +261,21 @@ def gsea(spark: SparkSession, root: str) -> DataFrame:
     res, mapped, members = _mapped_and_members(spark, root)
     ranked = mapped.select("comparison", "entrez", F.col("log2FoldChange").alias("lfc"))
     return gsea_op.gsea(ranked, members.filter(F.col("source") == "GO_BP"))
+
+
+# Likeness of responses, stated over the same table.
+COMPARED_RESPONSES_SQL = "WITH" + _COMPLETE + """,
+g AS (SELECT *, coalesce(padj <= 0.05 AND log2FoldChange >= 0.58, false) AS up,
+             coalesce(padj <= 0.05 AND log2FoldChange <= -0.58, false) AS down FROM complete),
+n AS (SELECT comparison, condition2, count(*) FILTER (up OR down) AS called FROM g GROUP BY ALL),
+s AS (SELECT a.comparison AS ca, b.comparison AS cb, count(*) AS n_genes,
+             corr(a.log2FoldChange, b.log2FoldChange) AS correlation,
+             count(*) FILTER (a.up AND b.up) AS u, count(*) FILTER (a.down AND b.down) AS d,
+             count(*) FILTER ((a.up AND b.down) OR (a.down AND b.up)) AS o
+      FROM g a JOIN g b ON a.gene = b.gene AND a.condition2 = b.condition2 AND a.comparison < b.comparison GROUP BY 1, 2)
+SELECT a.comparison AS comparison_a, b.comparison AS comparison_b, coalesce(n_genes, 0) AS n_genes, correlation,
+       coalesce(u, 0) AS shared_up, coalesce(d, 0) AS shared_down, coalesce(o, 0) AS opposite,
+       coalesce(u + d, 0) / nullif(a.called + b.called - coalesce(u + d + o, 0), 0) AS overlap
+FROM n a JOIN n b ON a.condition2 = b.condition2 AND a.comparison < b.comparison
+LEFT JOIN s ON s.ca = a.comparison AND s.cb = b.comparison
+"""
