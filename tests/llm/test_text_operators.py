@@ -46,7 +46,7 @@ def test_every_operator_takes_empty_tables(spark, docs, tmp_path):
     for df in (quality_rules.score_quality(none), quality_rules.keep_good(none), jaccard_join.link_texts(none),
                jaccard_join.drop_copies(none), decontamination.find_contamination(none, benchmark),
                mixing.mix_documents(none), toxicity.score_toxicity(none, labels), license_scan.scan_licenses(none),
-               kneser_ney.score_texts(none, kneser_ney.train_bigrams(none)),
+               kneser_ney.score_texts(none, kneser_ney.train_ngrams(none)),
                quotations.link_quotes(none.withColumnRenamed("doc_id", "message_id"))):
         assert df.count() == 0
 
@@ -274,24 +274,49 @@ def test_valid_records_of_a_damaged_member_are_kept(level):
     assert ids(whole[:-40]) == ["0", "1", "2", "3", "4"]
 
 
-def test_bigram_model_equals_direct_count_and_sums_to_one(spark, tmp_path):
+def direct_kneser_ney(tokens: list[list[str]], order: int):
+    """P(word | words before it), from plain counters."""
+    counts = [Counter() for _ in range(order + 1)]
+    for t in tokens:
+        padded = ["<s>"] * (order - 1) + t
+        counts[order].update(tuple(padded[i:i + order]) for i in range(len(t)))
+    for k in range(order - 1, 0, -1):
+        counts[k].update(run[1:] for run in counts[k + 1])
+
+    def probability(run: tuple[str, ...]) -> float:
+        if not run:
+            return 1 / (len(counts[1]) + 1)
+        every = counts[len(run)]
+        after = [n for other, n in every.items() if other[:-1] == run[:-1]]
+        if not after:
+            return probability(run[1:])
+        d = kneser_ney.discounts([sum(n == k for n in every.values()) for k in (1, 2, 3, 4)])
+        return (every[run] - d[min(every[run], 3)] + sum(d[min(n, 3)] for n in after) * probability(run[1:])) / sum(after)
+
+    return probability
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_direct_count_and_sums_to_one(spark, tmp_path, order):
     texts = ["a b a b c", "b a B a", "c c a d", None, "e\x0bf  a b", "x y " * 300]
     os.makedirs(f"{tmp_path}/m")
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    model = kneser_ney.train_bigrams(frame, f"{tmp_path}/m", 3)
-    tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), "</s>"] for t in texts]
+    model = kneser_ney.train_ngrams(frame, f"{tmp_path}/m", order, 3)
+    split = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), "</s>"]
+    tokens = [split(t) for t in texts]
     count = Counter(w for t in tokens for w in t)
     total, kinds = sum(count.values()), len(count)
-    got = by_id(kneser_ney.score_texts(frame, model))
     assert (model.tokens, model.vocabulary) == (total, kinds)
-    for i, t in enumerate(tokens):
-        assert got[i].n_tokens == len(t) == got[i].n_known
+    probability = direct_kneser_ney(tokens, order)
+    others = ["a b q a b c", "d x y y x", ""]
+    got = by_id(kneser_ney.score_texts(spark.createDataFrame(list(enumerate(texts + others)), "doc_id long, text string"), model))
+    for i, t in enumerate(map(split, texts + others)):
+        assert got[i].n_tokens == len(t) and got[i].n_known == sum(w in count for w in t)
         assert math.isclose(got[i].base_score, sum(math.log10((count[w] + 1) / (total + kinds + 1)) for w in t))
-    hashes = {w: next(kneser_ney.text_tokens([w]))[2][0] for w in [*count, "unseen"] if w != "</s>"}
-    every = np.array([*hashes.values(), kneser_ney.END], np.uint64)
-    for before in (*hashes.values(), kneser_ney.BEGIN):
-        logs, _ = model.log10(np.full(len(every), before, np.uint64), every)
-        assert math.isclose((10 ** logs).sum(), 1, rel_tol=1e-6)
+        padded = ["<s>"] * (order - 1) + t
+        assert math.isclose(got[i].score, sum(math.log10(probability(tuple(padded[k:k + order]))) for k in range(len(t))))
+    for before in (("a", "b", "a"), ("<s>", "<s>", "<s>"), ("q", "x", "y"), ("q", "q", "q")):
+        assert math.isclose(sum(probability((*before[4 - order:], w)) for w in [*count, "unseen"]), 1)
 
 
 def test_templates_accept_exact_mandatory_wording(spark):
