@@ -2,7 +2,8 @@
 
 The words of every benchmark item are cut into windows of 13; an item of fewer
 words is one window.  All windows go into one Aho-Corasick automaton, which
-reads each document once.  A document is contaminated when at least one word in
+reads each document once.  A worker builds it for its first batch and keeps it.
+The benchmark's text must fit in the memory of the driver and of every worker.  A document is contaminated when at least one word in
 twenty lies inside a window.  Hits are also given as character offsets of the
 original text, so that passages can be cut out instead of whole documents.
 
@@ -14,7 +15,7 @@ an id count as one item.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import uuid
 
 import ahocorasick
 import numpy as np
@@ -27,25 +28,19 @@ from seqlake.llm.wordhash import spaced_words, split_words, word_spans
 WINDOW_WORDS = 13
 # A document is contaminated when this many times its hit words reach its words.
 HIT_FACTOR = 20
-# Normalised benchmark text held by one automaton.  A larger benchmark takes
-# several automata, which read each batch of documents in turn.
-BLOCK_CHARS = 1 << 18
 
 RESULT = ("doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
           "spans array<struct<start: int, end: int>>")
 
-def item_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[str, str]]]:
-    """(item id, words) of the benchmark in blocks of bounded size, fetched partition by partition."""
-    block, held = [], 0
-    for row in benchmark.select("item_id", "text").toLocalIterator():
-        words = spaced_words(row.text)
-        if len(words) > 1:
-            if held and held + len(words) > block_chars:
-                yield block
-                block, held = [], 0
-            block.append(("" if row.item_id is None else str(row.item_id), words))
-            held += len(words)
-    yield block
+
+# The automaton that this worker used last, by its scanner's key.
+_kept: dict[str, ahocorasick.Automaton] = {}
+
+
+def item_words(benchmark: DataFrame) -> list[tuple[str, str]]:
+    """(item id, words) of the benchmark's items with words, fetched partition by partition."""
+    rows = ((row.item_id, spaced_words(row.text)) for row in benchmark.select("item_id", "text").toLocalIterator())
+    return [("" if item is None else str(item), words) for item, words in rows if len(words) > 1]
 
 
 def build_automaton(items: list[tuple[str, str]], window: int = WINDOW_WORDS) -> ahocorasick.Automaton:
@@ -64,34 +59,28 @@ def build_automaton(items: list[tuple[str, str]], window: int = WINDOW_WORDS) ->
 
 
 class Scanner:
-    """Scans texts with the automata of a benchmark, holding one automaton at a time."""
-
-    def __init__(self, blocks: list, window: int):
-        self.blocks, self.window = blocks, window
-        self._held: tuple[int, ahocorasick.Automaton] | None = None
+    """Scans texts with the automaton of a benchmark, whose items are broadcast."""
 
-    def __getstate__(self):
-        return {"blocks": self.blocks, "window": self.window, "_held": None}
+    def __init__(self, benchmark: DataFrame, window: int):
+        self.items, self.window = benchmark.sparkSession.sparkContext.broadcast(item_words(benchmark)), window
+        self.key = uuid.uuid4().hex
 
-    def automaton(self, k: int) -> ahocorasick.Automaton:
-        if self._held is None or self._held[0] != k:
-            self._held = None
-            self._held = k, build_automaton(self.blocks[k].value, self.window)
-        return self._held[1]
+    def automaton(self) -> ahocorasick.Automaton:
+        if self.key not in _kept:
+            _kept.clear()
+            _kept[self.key] = build_automaton(self.items.value, self.window)
+        return _kept[self.key]
 
     def scan(self, texts: list[str | None]) -> list[tuple[int, np.ndarray, set[str]]]:
         """For each text: number of words, mask of hit words (empty without hits), ids of the items found."""
         normal = [spaced_words(t) for t in texts]
         hits: dict[int, list[tuple[int, int]]] = {}
         items: dict[int, set[str]] = {}
-        for k in range(len(self.blocks)):
-            automaton = self.automaton(k)
-            if not len(automaton):
-                continue
-            for i, text in enumerate(normal):
-                for end, (chars, words, found) in automaton.iter(text):
-                    hits.setdefault(i, []).append((end - chars + 1, words))
-                    items.setdefault(i, set()).update(found)
+        automaton = self.automaton()
+        for i, text in enumerate(normal if len(automaton) else []):
+            for end, (chars, words, found) in automaton.iter(text):
+                hits.setdefault(i, []).append((end - chars + 1, words))
+                items.setdefault(i, set()).update(found)
         out = []
         for i, text in enumerate(normal):
             n = text.count(" ") - 1
@@ -110,15 +99,9 @@ def is_contaminated(n_words: int, n_hit: int) -> bool:
     return n_hit > 0 and HIT_FACTOR * n_hit >= n_words
 
 
-def _scanner(benchmark: DataFrame, window: int, block_chars: int) -> Scanner:
-    context = benchmark.sparkSession.sparkContext
-    return Scanner([context.broadcast(b) for b in item_blocks(benchmark, block_chars)], window)
-
-
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
-                       block_chars: int = BLOCK_CHARS) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """One row per document: its words, hit words, items found and the hit character ranges."""
-    scanner = _scanner(benchmark, window, block_chars)
+    scanner = Scanner(benchmark, window)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, rows = batch.column(1).to_pylist(), []
@@ -136,10 +119,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     return map_batches(docs.selectExpr("cast(doc_id as long) doc_id", "text"), work, RESULT)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
-                      block_chars: int = BLOCK_CHARS) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    scanner = _scanner(benchmark, window, block_chars)
+    scanner = Scanner(benchmark, window)
     return filter_rows(docs, "text", lambda texts: [
         not is_contaminated(n, int(hit.sum())) for n, hit, _ in scanner.scan(texts)])
 

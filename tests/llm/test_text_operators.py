@@ -141,21 +141,21 @@ def test_copies_leave_one_document(docs):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6, 7, 8, 9, 9]
 
 
-def test_windows_are_found_in_blocks_as_by_search(spark):
+def test_windows_are_found_as_by_search_for_one_benchmark_after_another(spark):
     items = [(1, prose(30, 11)), (2, "Tiny item."), (3, None), (4, "--"), (5, prose(13, 12)),
              (6, "Voilà"), (7, "prix\u00a0fixe à " + prose(14, 14))]
     texts = [f"Intro. {items[0][1].upper()} outro", "a TINY, item b", prose(40, 13), None, "tiny itemised",
              " ".join(items[4][1].split()[:12]), f"{items[4][1]} " + "pad " * 300,
              "Et voilà!", f"Le {items[6][1]}, х"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    benchmark = spark.createDataFrame(items, "item_id long, text string")
     word = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     cut = lambda t: word.findall((t or "").encode().lower())
-    for block in (1 << 18, 50):
-        got = by_id(decontamination.find_contamination(frame, benchmark, block_chars=block))
+    for asked in (items, items[1:5], items):
+        benchmark = spark.createDataFrame(asked, "item_id long, text string")
+        got = by_id(decontamination.find_contamination(frame, benchmark))
         for i, text in enumerate(texts):
             words, hit, found = cut(text), set(), set()
-            for item, said in items:
+            for item, said in asked:
                 own = cut(said)
                 for k in range(max(1, len(own) - 12) if own else 0):
                     window = own[k:k + 13]
