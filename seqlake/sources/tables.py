@@ -11,7 +11,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seqlake.functions.joins import maybe_broadcast
 from seqlake.session import ship_package
@@ -209,11 +208,3 @@ def load_de_results(results: DataFrame) -> DataFrame:
                     F.substring_index("comparison", "_vs_", 1).alias("condition1"),
                     F.substring_index("comparison", "_vs_", -1).alias("condition2"),
                     "gene", "baseMean", "log2FoldChange", "lfcSE", "pvalue", "padj"))
-
-
-# Schema of a landed, validated read-pair table.
-READ_PAIR_SCHEMA = T.StructType([
-    T.StructField("sample_id", T.StringType()), T.StructField("read_id", T.StringType()),
-    T.StructField("seq1", T.StringType()), T.StructField("qual1", T.StringType()),
-    T.StructField("seq2", T.StringType()), T.StructField("qual2", T.StringType()),
-])
