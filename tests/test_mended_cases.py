@@ -13,6 +13,7 @@ from seqlake.functions import stats
 from seqlake.functions.adapters import adapter_cut_positions
 from seqlake.functions.sequence import poly_a_tail_cut_sql
 from seqlake.operators import counting, de, reads
+from seqlake.plans import results
 from seqlake.sources import files
 from seqlake.sources.sinks import write_parquet
 
@@ -101,3 +102,24 @@ def test_chance_bases_at_the_end_hide_no_gapped_adapter(tail):
     insert = "CCTTGGCATTCCGGTTACCA" * 2
     whole, gapped = insert + ADAPTER_R1 + "TTTT" + tail, insert + ADAPTER_R1[:15] + ADAPTER_R1[16:] + "TTTT" + tail
     assert adapter_cut_positions([whole, gapped, insert + "AGATCG"], ADAPTER_R1).tolist() == [len(insert)] * 3
+
+
+def test_enriched_sets_can_be_written_and_read_back(spark, tmp_path):
+    genes = range(40)
+    tables = {
+        "de_results": spark.createDataFrame(
+            [("A_vs_B", f"g{i}", 50.0, 2.0 if i < 10 else 0.1, 0.1, 0.01, 0.01 if i < 10 else 0.9) for i in genes],
+            "comparison string, gene string, baseMean double, log2FoldChange double, lfcSE double, pvalue double, padj double"),
+        "id_map": spark.createDataFrame([("SYMBOL", f"g{i}", i) for i in genes], "id_type string, id string, entrez long"),
+        "gene_sets": spark.createDataFrame(
+            [("KEGG", "drawn", "d", list(range(10))), ("KEGG", "others", "o", list(range(9, 40)))],
+            "source string, set_id string, description string, members array<long>")}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    before = spark.conf.get("spark.sql.caseSensitive")
+    try:
+        results.over_representation(spark, str(tmp_path)).write.parquet(f"{tmp_path}/out")
+        row = spark.read.parquet(f"{tmp_path}/out").first()
+        assert (row.set_id, row.k, row["n"], row["M"], row["N"]) == ("drawn", 10, 10, 10, 40)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
