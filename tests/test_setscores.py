@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -118,3 +119,16 @@ def test_a_planted_set_is_found_among_thousands(spark):
     rows = [(f"s{k}", int(g)) for k in range(5000) for g in rng.choice(n, 15, replace=False)] + [("planted", g) for g in range(0, 60, 3)]
     row, = gsea.gsea(results, spark.createDataFrame(rows, "set_id string, entrez long")).collect()
     assert row.set_id == "planted" and row.pvalue < 1e-8 and row.padj < 1e-4
+
+
+def test_hidden_factors_leave_the_sample_matrices_on_the_workers(spark):
+    n, rng = 150, np.random.default_rng(3)
+    hidden = rng.normal(size=n)
+    rows = [(f"s{i}", (rng.normal(size=n) + hidden * rng.normal()).tolist()) for i in range(60)]
+    packed = spark.createDataFrame(rows, "set_id string, y array<double>")
+    tracemalloc.start()
+    count, loadings = linear.surrogate_variables(packed, np.ones((n, 1)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 1 and abs(np.corrcoef(loadings[:, 0], hidden)[0, 1]) > 0.95
+    assert peak < 10e6
