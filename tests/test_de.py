@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 
@@ -78,3 +79,22 @@ def test_contrast_against_second_baseline(spark):
     assert v[design.columns.index("condition_X")] == 1 and v[design.columns.index("condition_M1")] == -1
     names = [n for n, _ in deo.baseline_contrasts(design)]
     assert "M1_vs_Untreated" in names and "Untreated_vs_M1" in names and len(names) == 4
+
+
+def test_many_donors_need_no_dense_products():
+    donor, condition = np.repeat(np.arange(150), 8), np.tile(np.arange(8), 150)
+    x = np.column_stack([np.ones(1200), *[(donor == d) * 1.0 for d in range(1, 150)],
+                         *[(condition == c) * 1.0 for c in range(1, 8)]])
+    rng = np.random.default_rng(4)
+    w, right = rng.uniform(0.5, 2, (2, 1200)), rng.normal(size=(2, x.shape[1]))
+    tracemalloc.start()
+    layout = nbglm.Layout(x)
+    log_det, solved = layout.log_det(w), layout.solve(w, right, 1e-3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6 < 1200 * x.shape[1] ** 2 * 8
+    for g in range(2):
+        gram = x.T @ (w[g][:, None] * x)
+        assert np.allclose(layout.gram(w)[g], gram) and math.isclose(log_det[g], np.linalg.slogdet(gram)[1])
+        assert np.allclose(solved[g], np.linalg.solve(gram + np.eye(len(gram)) * 1e-3, right[g]))
+        assert np.allclose(layout.leverages(np.linalg.inv(gram)[None])[0], np.diag(x @ np.linalg.inv(gram) @ x.T))
