@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 
 from seqlake.operators import expression as ex
+from seqlake.operators import matrix
 
 
 def test_size_factor_scaling_law(spark):
@@ -78,3 +80,13 @@ def test_kmeans_recovers_separated_groups(spark):
     assert got.keys() == truth.keys()
     # Labels are numbered by each cluster's first member, so they equal the planted ones here.
     assert got == truth
+
+
+def test_sample_products_are_summed_in_strips(monkeypatch):
+    monkeypatch.setattr(matrix, "BLOCK_CELLS", 700)
+    x, got = np.random.default_rng(6).normal(size=(300, 50)), np.zeros((50, 50))
+    frame = pd.DataFrame({"idx": [np.arange(50, dtype=np.int32)] * 300, "v": list(x)})
+    for part in matrix.partial_gram([frame.iloc[:100], frame.iloc[100:]]):
+        assert len(part) <= 700
+        got[part["i"], part["j"]] = part["dot"]
+    assert np.allclose(got, np.triu(x.T @ x))
