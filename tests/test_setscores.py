@@ -132,3 +132,13 @@ def test_hidden_factors_leave_the_sample_matrices_on_the_workers(spark):
     tracemalloc.stop()
     assert count == 1 and abs(np.corrcoef(loadings[:, 0], hidden)[0, 1]) > 0.95
     assert peak < 10e6
+
+
+def test_ranking_many_samples_needs_little_memory():
+    x = np.random.default_rng(8).normal(size=4000)
+    setscores.kernel_logits(x[:50])
+    tracemalloc.start()
+    d = setscores.kernel_logits(x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10e6 and (np.argsort(d) == np.argsort(x)).all()
