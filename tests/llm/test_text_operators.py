@@ -319,6 +319,15 @@ def test_language_model_equals_direct_count_and_sums_to_one(spark, tmp_path, ord
         assert math.isclose(sum(probability((*before[4 - order:], w)) for w in [*count, "unseen"]), 1)
 
 
+def test_language_model_keeps_files_of_many_buckets_at_hand(spark):
+    texts = spark.createDataFrame([(k, prose(2000, k)) for k in range(2)], "doc_id long, text string")
+    few, many = (kneser_ney.train_ngrams(texts, order=2, buckets=n) for n in (2, 700))
+    runs, _ = next(kneser_ney.text_runs([prose(2000, 1)], 2))
+    opened = len(os.listdir("/proc/self/fd"))
+    assert np.allclose(many.log10(runs)[0], few.log10(runs)[0], rtol=1e-12)
+    assert len(many._files) > 1000 and len(os.listdir("/proc/self/fd")) <= opened + 5
+
+
 def test_templates_accept_exact_mandatory_wording(spark):
     mit = license_scan.TEMPLATES["mit-text"]
     full = re.sub(r"<<var[^>]*original=\"([^\"]*)\"[^>]*>>", r"\1", mit)
