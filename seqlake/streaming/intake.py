@@ -23,10 +23,15 @@ from seqlake.operators import counting as ct
 from seqlake.sources import tables as tb
 
 
-def _stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+# Files of about this many bytes together make a batch.  Each batch reports on all its tasks, so many small ones would
+# send the more to the driver.
+BATCH_BYTES = 512 << 20
+
+
+def _stream(spark: SparkSession, path: str) -> DataFrame:
     """File stream over a table folder, or over one file through its folder and a name filter."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jvm_path).isFile():
         reader = reader.option("pathGlobFilter", os.path.basename(path))

@@ -12,6 +12,7 @@ import pandas as pd
 from seqlake.operators import counting as ct
 from seqlake.plans import streams
 from seqlake.sources import tables as tb
+from seqlake.streaming import intake
 
 
 def _blocks(cigar, start0):
@@ -99,3 +100,12 @@ def test_stream_read_qc_totals(spark, small_dir):
         assert got[sample]["pairs"] == len(grp)
         assert got[sample]["orphans"] == int(grp["seq2"].isna().sum())
         assert got[sample]["bases1"] == int(grp["seq1"].str.len().sum())
+
+
+def test_small_files_of_reads_stream_in_one_batch(spark, tmp_path):
+    reads = spark.createDataFrame([(f"s{k % 2}", "ACGT", "AC" if k % 3 else None) for k in range(12)],
+                                  "sample_id string, seq1 string, seq2 string")
+    reads.repartition(12).write.parquet(f"{tmp_path}/reads")
+    got = intake.run_read_qc_stream(spark, f"{tmp_path}/reads", f"{tmp_path}/out").collect()
+    assert sorted((r.sample_id, r.pairs, r.orphans, r.bases1) for r in got) == [("s0", 6, 2, 24), ("s1", 6, 2, 24)]
+    assert len([f for f in os.listdir(f"{tmp_path}/out/checkpoint/commits") if f.isdigit()]) == 1
