@@ -109,3 +109,15 @@ def test_small_files_of_reads_stream_in_one_batch(spark, tmp_path):
     got = intake.run_read_qc_stream(spark, f"{tmp_path}/reads", f"{tmp_path}/out").collect()
     assert sorted((r.sample_id, r.pairs, r.orphans, r.bases1) for r in got) == [("s0", 6, 2, 24), ("s1", 6, 2, 24)]
     assert len([f for f in os.listdir(f"{tmp_path}/out/checkpoint/commits") if f.isdigit()]) == 1
+
+
+def test_a_row_repeated_in_another_small_file_counts_once(spark, tmp_path):
+    row = ("s", "r1", 64, "chr1", 11, 60, "20M", 1)
+    rows = spark.createDataFrame([row], "sample_id string, read_id string, flag int, chrom string, start long, mapq int, "
+                                        "cigar string, nh int").coalesce(1)
+    for _ in range(2):
+        rows.write.mode("append").parquet(f"{tmp_path}/alignments")
+    exons = spark.createDataFrame([("g", "t", "chr1", 0, 100, "+")],
+                                  "gene_id string, transcript_id string, chrom string, start long, end long, strand string")
+    got = intake.run_gene_count_stream(spark, f"{tmp_path}/alignments", exons, f"{tmp_path}/out")
+    assert {r.gene: r["count"] for r in got.collect() if r["count"]} == {"g": 1}
