@@ -9,6 +9,7 @@ import os
 
 import pytest
 
+from seqlake.operators import counting as ct
 from seqlake.plans import counting, loads, reads
 
 from .conftest import duck_for
@@ -93,3 +94,12 @@ def test_gene_coverage_within_bound(spark, folder):
     got = {(r["sample_id"], r["gene"]): r["pairs"] for r in counting.approx_gene_coverage(spark, folder).collect()}
     assert got.keys() == exact.keys()
     assert _share_within([(got[k], exact[k]) for k in exact], 0.05) >= 0.95
+
+
+def test_gene_coverage_is_exact_for_few_pairs(spark):
+    rows = spark.range(6000).selectExpr(
+        "'s' sample_id", "concat('r', id) read_id", "true mapped", "false secondary", "'chr1' chrom",
+        "id % 6 * 1000 start0", "id % 6 * 1000 + 50 end0")
+    exons = spark.range(6).selectExpr("concat('g', id) gene_id", "'chr1' chrom", "id * 1000 start", "id * 1000 + 100 end", "'+' strand")
+    got = ct.approx_gene_coverage(rows, exons).collect()
+    assert {r.gene: r.pairs for r in got} == {f"g{k}": 1000 for k in range(6)}
