@@ -142,3 +142,11 @@ def test_ranking_many_samples_needs_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 10e6 and (np.argsort(d) == np.argsort(x)).all()
+
+
+def test_kernel_sums_of_many_samples_are_exact():
+    x = np.exp(np.random.default_rng(4).normal(size=3000))
+    x[:900] = 1.0
+    width, some = np.std(x, ddof=1) / 4, [0, 899, *range(900, 960), int(x.argmax()), int(x.argmin())]
+    direct = [np.mean([0.5 * math.erfc((b - x[i]) / width / math.sqrt(2)) for b in x]) for i in some]
+    assert np.allclose(1 / (1 + np.exp(-setscores.kernel_logits(x)[some])), direct, rtol=0, atol=1e-12)
