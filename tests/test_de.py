@@ -98,3 +98,17 @@ def test_many_donors_need_no_dense_products():
         assert np.allclose(layout.gram(w)[g], gram) and math.isclose(log_det[g], np.linalg.slogdet(gram)[1])
         assert np.allclose(solved[g], np.linalg.solve(gram + np.eye(len(gram)) * 1e-3, right[g]))
         assert np.allclose(layout.leverages(np.linalg.inv(gram)[None])[0], np.diag(x @ np.linalg.inv(gram) @ x.T))
+
+
+def test_likeliest_dispersion_takes_few_looks():
+    class Hill:
+        base, looks = np.zeros(4), 0
+        top = np.array([-3.0, 0.2, 1.7, 9.0])
+
+        def __call__(self, log_alpha):
+            self.looks += 1
+            return -np.log(np.cosh(log_alpha - self.top))
+
+    hill = Hill()
+    assert np.allclose(nbglm._maximise_log_alpha(hill, -18.0, 7.0), [-3.0, 0.2, 1.7, 7.0], atol=1e-6)
+    assert hill.looks < 40
