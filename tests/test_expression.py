@@ -90,3 +90,11 @@ def test_sample_products_are_summed_in_strips(monkeypatch):
         assert len(part) <= 700
         got[part["i"], part["j"]] = part["dot"]
     assert np.allclose(got, np.triu(x.T @ x))
+
+
+def test_sample_products_are_summed_once(spark):
+    values = spark.createDataFrame([(s, g, float(len(s) * i + i * i)) for s in ("a", "bb", "ccc") for i, g in enumerate("xyz")],
+                                   "sample_id string, gene string, value double")
+    found = matrix.sample_distance(values)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 0
+    assert found.count() == 9
