@@ -32,32 +32,55 @@ def adapter_cut_positions(seqs, adapter: str, max_error_rate: float = 0.1,
     for i, s in enumerate(seqs):
         if s:
             mat[i, :len(s)] = np.frombuffer(s.encode("ascii", "replace"), dtype=np.uint8)
-    cut = lengths.copy()
-    found = np.zeros(n, dtype=bool)
-    score = np.full(n, np.iinfo(np.int64).min)
     allowed = np.floor(max_error_rate * np.arange(la + 1) + 1e-9).astype(np.int64)
-    for p in range(max(width - min_overlap + 1, 0)):
-        overlap = np.minimum(la, lengths - p)
-        live = (~found) & (overlap >= min_overlap)
-        if not live.any():
-            continue
-        rows = np.nonzero(live)[0]
-        window = mat[rows, p:p + la]
-        mism = np.cumsum(window != a, axis=1)
-        ov = overlap[rows]
-        errs = mism[np.arange(len(rows)), ov - 1]
-        ok = errs <= allowed[ov]
-        hit = rows[ok]
-        cut[hit] = p
-        found[hit] = True
-        score[hit] = (ov - 2 * errs)[ok]
-    rest = np.nonzero((~found | (lengths - cut < la)) & (lengths >= min_overlap))[0]
+    # Places behind a read's end differ from every base, so that they are taken off again.
+    overlap = np.minimum(la, lengths[:, None] - np.arange(width))
+    errors = sum((mat[:, k:k + width] != a[k]).astype(np.int16) for k in range(la)) - (la - overlap)
+    fits = (overlap >= min_overlap) & (errors <= allowed[np.maximum(overlap, 0)])
+    found = fits.any(axis=1)
+    first = np.where(found, fits.argmax(axis=1), 0) if width else np.zeros(n, dtype=np.int64)
+    cut = np.where(found, first, lengths)
+    score = np.full(n, np.iinfo(np.int64).min)
+    score[found] = (overlap - 2 * errors)[found, first[found]]
+    rest = np.nonzero((found & (lengths - cut < la)) | (~found & _may_hold(mat, lengths, a, allowed, min_overlap)))[0]
     starts, scores = _gapped_starts(mat[rest], lengths[rest], a, allowed, min_overlap)
     better = scores > score[rest]
     cut[rest[better]] = starts[better]
     return cut
 
 
+def _may_hold(reads: np.ndarray, lengths: np.ndarray, adapter: np.ndarray, allowed: np.ndarray,
+              min_overlap: int) -> np.ndarray:
+    """Which reads can hold the adapter with errors; few others pass.
+
+    A match with e errors leaves one of any e + 1 pieces of the adapter whole, at most e places from where it would
+    be without them.  Only a match of the whole adapter may be anywhere; others end with the read.
+    """
+    n, la = len(reads), len(adapter)
+    width = reads.shape[1] - la
+    held = np.zeros(n, dtype=bool)
+
+    def pieces(length: int):
+        cuts = np.linspace(0, length, allowed[length] + 2).astype(int)
+        return zip(cuts, cuts[1:])
+
+    for first, end in pieces(la):
+        same = np.ones((n, width), dtype=bool)
+        for k in range(first, end):
+            same &= reads[:, k - first:k - first + width] == adapter[k]
+        held |= same.any(axis=1)
+    reach = la + int(allowed.max(initial=0))
+    tail = np.take_along_axis(reads, np.maximum(lengths[:, None] - reach + np.arange(reach), 0), axis=1).T
+    same = {base: tail == base for base in np.unique(adapter)}
+    for length in range(min_overlap, la):
+        errors = int(allowed[length])
+        for first, end in pieces(length) if errors else ():
+            for at in range(reach - length + first - errors, reach - length + first + errors + 1):
+                if at >= 0 and at + end - first <= reach:
+                    held |= np.logical_and.reduce([same[adapter[k]][at + k - first] for k in range(first, end)])
+    return held & (lengths >= min_overlap)
+
+
 def _gapped_starts(reads: np.ndarray, lengths: np.ndarray, adapter: np.ndarray, allowed: np.ndarray,
                    min_overlap: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the adapter starts in each read if bases may be missing or added, and the score of that match.

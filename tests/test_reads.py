@@ -8,8 +8,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from seqlake.functions import adapters
 from seqlake.functions import sequence as sq
 from seqlake.functions.adapters import adapter_cut_positions
+from seqlake.functions.quality import tail_lengths
 from seqlake.operators import reads as rd
 from seqlake.plans.reads import land_pairs
 
@@ -104,3 +106,26 @@ def test_position_profile_quantiles(spark):
     r = prof.filter((F.col("mate") == 1) & (F.col("position") == 1)).first()
     assert (r["reads"], r["q25"], r["median_q"], r["q75"]) == (10, 2, 4, 7)
     assert r["a"] == 1.0 and r["mean_q"] == 4.5
+
+
+def test_tails_are_those_of_the_sql_rule(spark):
+    """Reads made up for the test, with tails of A that hold other bases."""
+    rng = random.Random(8)
+    reads = ["", "A", "AAA", "CAA"] + ["".join(rng.choices("ACGT", k=rng.randint(0, 20)))
+                                       + "".join(rng.choices("AC", (9, 1), k=rng.randint(0, 30))) for _ in range(300)]
+    rows = spark.createDataFrame([(s,) for s in reads], "s string").select("s", F.expr(sq.poly_a_tail_cut_sql("s")).alias("cut")).collect()
+    assert [len(r["s"]) + 1 - r["cut"] for r in rows] == tail_lengths([r["s"] for r in rows]).tolist()
+
+
+def test_only_reads_that_may_hold_the_adapter_are_searched_with_gaps(monkeypatch):
+    """Reads made up for the test: one in three ends in an adapter with a missing base."""
+    rng = random.Random(9)
+    adapter = sq.ADAPTER_R1
+    reads = ["".join(rng.choices("ACGT", k=150)) for _ in range(300)]
+    for i in range(0, 300, 3):
+        reads[i] = reads[i][:100] + adapter[:9] + adapter[10:] + reads[i][:18]
+    searched = []
+    gapped = adapters._gapped_starts
+    monkeypatch.setattr(adapters, "_gapped_starts", lambda found, *rest: searched.append(len(found)) or gapped(found, *rest))
+    cut = adapters.adapter_cut_positions(reads, adapter)
+    assert (cut[::3] == 100).all() and searched[0] < 180
