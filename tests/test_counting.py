@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pandas as pd
 
+from seqlake.functions import partitioning
 from seqlake.operators import counting as ct
 from seqlake.plans import streams
 from seqlake.sources import tables as tb
@@ -121,3 +122,9 @@ def test_a_row_repeated_in_another_small_file_counts_once(spark, tmp_path):
                                   "gene_id string, transcript_id string, chrom string, start long, end long, strand string")
     got = intake.run_gene_count_stream(spark, f"{tmp_path}/alignments", exons, f"{tmp_path}/out")
     assert {r.gene: r["count"] for r in got.collect() if r["count"]} == {"g": 1}
+
+
+def test_more_alignments_meet_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
+    rows = spark.range(1000).selectExpr("'S' AS sample_id", "cast(id AS string) AS read_id")
+    assert partitioning.spread_rows(rows, "sample_id", "read_id").rdd.getNumPartitions() == 100
