@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import glob
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from seqlake.functions import partitioning
 from seqlake.operators import likeness, themes, tracks
 from seqlake.operators.alignment_quality import placed_rows
 from seqlake.plans import exploration, results
@@ -59,6 +61,16 @@ def test_coverage_equals_depth_counted_base_by_base(spark, tile):
     assert sorted(map(tuple, got.collect())) == sorted(want, key=lambda r: r[:3])
 
 
+def test_more_changes_of_depth_meet_in_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 2)
+    rows = [("s", f"r{k}", 99, "c", 20 * k + 1, 60, "10M", 1) for k in range(50)]
+    got = tracks.coverage(placed_rows(spark.createDataFrame(rows, ALIGNMENTS)),
+                          spark.createDataFrame([("c", 5000)], "chrom string, size long"), 100)
+    got.explain()
+    assert re.search(r"tile#\d+L?, 50\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert sorted((r.start, r.end, r.depth) for r in got.collect()) == [(20 * k, 20 * k + 10, 1) for k in range(50)]
+
+
 def test_tracks_are_written_in_order(spark, small_dir, tmp_path):
     runs = jobs.coverage_tracks(spark, small_dir, str(tmp_path))
     found = 0
